@@ -1,7 +1,8 @@
 """Stored outputs as text: header CSV with declared types, and JSON records.
 
-CSV written here keeps text byte for byte (no edge trimming), nulls as empty
-fields and empty strings as quoted ``""``; timestamps keep microseconds.
+CSV written here keeps text byte for byte (no edge trimming), writes nulls as
+``\\N`` so they stay apart from empty strings (written as quoted ``""``), and
+keeps timestamps to the microsecond.
 Reading binds columns by header name and restores the declared types.
 """
 
@@ -23,6 +24,7 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": DATE_FORMAT,
     "encoding": "UTF-8",
+    "nullValue": "\\N",
 }
 
 
