@@ -13,10 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.operators import explore, quality, reports
-from ordersmith.operators.cleaning import clean_customers, clean_orders, parse_orders
+from ordersmith.operators import approx, explore, history, quality, reports
+from ordersmith.operators.cleaning import (clean_customers, clean_orders,
+                                           normalize_customer_values, parse_orders)
 from ordersmith.operators.enrich import full_data, order_products
-from ordersmith.plans import jobs
+from ordersmith.plans import jobs, upserts
 from ordersmith.plans.storage import read_current
 from ordersmith.schemas import (CLEAN_ORDER_SCHEMA, TOP_CUSTOMERS_SCHEMA,
                                 CATEGORY_PERFORMANCE_SCHEMA, MONTHLY_REVENUE_SCHEMA,
@@ -372,4 +373,61 @@ def report_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
+# ------------------------------------------------------ arrival and history
+
+def late_order_arrivals(spark: SparkSession, base_dir: str, late_after_days: int = 2) -> DataFrame:
+    """Per order month, rows arriving late and the largest delay."""
+    return history.late_order_arrivals(Landing(spark, base_dir).parsed_orders, late_after_days)
+
+
+def order_redelivery_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order rows delivered more than once collapsed to their first arrival."""
+    return history.order_redelivery_dedup(Landing(spark, base_dir).raw_orders)
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versioned history of each customer's cleaned attributes."""
+    return history.customer_history(normalize_customer_values(Landing(spark, base_dir).customers))
+
+
+def customer_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge customer files one by one into a stored table, stopping after the
+    first merge and resuming; return the stored table."""
+    t = Landing(spark, base_dir)
+    table = fresh_work_dir(spark, "customer_upsert") + "/customers"
+    upserts.customer_upsert_run(spark, t.customers, t.manifest, table, stop_after=1)
+    return upserts.customer_upsert_run(spark, t.customers, t.manifest, table)
+
+
+def order_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge order files one by one into a stored current-order table, stopping
+    after the first merge and resuming; return the stored table."""
+    t = Landing(spark, base_dir)
+    table = fresh_work_dir(spark, "order_status_upsert") + "/orders"
+    upserts.order_status_upsert_run(spark, t.parsed_orders, t.manifest, table, stop_after=1)
+    return upserts.order_status_upsert_run(spark, t.parsed_orders, t.manifest, table)
+
+
+# ------------------------------------------------------------ approximate
+
+def approx_region_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct customers per region."""
+    return approx.approx_region_customers(Landing(spark, base_dir).clean_customers)
+
+
+def approx_monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per order month."""
+    return approx.approx_monthly_active_customers(Landing(spark, base_dir).facts)
+
+
+def approx_product_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median amount per product."""
+    return approx.approx_product_medians(Landing(spark, base_dir).parsed_orders)
+
+
+def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate amount percentiles of completed orders per category."""
+    return approx.approx_amount_quantiles(Landing(spark, base_dir).product_facts)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -389,3 +389,63 @@ SELECT (SELECT reference_date FROM ref) AS reference_date,
           (SELECT 1 FROM clean_customers c WHERE c.customer_id = o.customer_id)) AS unmatched_customer_orders,
        (SELECT count(*) FROM clean_orders o WHERE NOT EXISTS
           (SELECT 1 FROM products p WHERE p.product_name = o.product)) AS unmatched_product_orders"""
+
+LATE_ORDER_ARRIVALS_SQL = f"""WITH {PARSED_ORDERS_CTE},
+d AS (SELECT order_year_month,
+             CAST(CAST(timezone('UTC', received_at) AS DATE) - order_date AS INTEGER) AS delay
+      FROM parsed_orders_m WHERE order_date IS NOT NULL)
+SELECT order_year_month, count(*) AS row_count, count(*) FILTER (WHERE delay > 2) AS late_rows,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY order_year_month"""
+
+ORDER_REDELIVERY_DEDUP_SQL = """SELECT order_id, customer_id, product, amount, order_date, status,
+       min(struct_pack(r := received_at, f := source_file)).f AS source_file,
+       min(received_at) AS received_at, count(*) AS copies
+FROM order_rows GROUP BY order_id, customer_id, product, amount, order_date, status"""
+
+FIRST_ARRIVALS_SQL = """SELECT order_id, customer_id, product, amount, order_date, status,
+       min(struct_pack(r := received_at, f := source_file)).f AS source_file,
+       min(received_at) AS received_at
+FROM order_rows GROUP BY order_id, customer_id, product, amount, order_date, status"""
+
+CUSTOMER_HISTORY_SQL = f"""WITH {CLEAN_CUSTOMERS_CTE},
+ordered AS (
+  SELECT customer_id, name, email, region, signup_date, received_at,
+         row_number() OVER w AS rn,
+         lag(struct_pack(name, email, region, signup_date)) OVER w AS prev
+  FROM customer_values WHERE customer_id IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY received_at, source_file, name NULLS FIRST,
+               email NULLS FIRST, region NULLS FIRST, signup_date NULLS FIRST)),
+flagged AS (
+  SELECT *, sum(CASE WHEN rn = 1 OR prev IS DISTINCT FROM struct_pack(name, email, region, signup_date)
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id ORDER BY rn) AS version
+  FROM ordered),
+versions AS (
+  SELECT customer_id, version, arg_min(name, rn) AS name, arg_min(email, rn) AS email,
+         arg_min(region, rn) AS region, arg_min(signup_date, rn) AS signup_date,
+         min(received_at) AS valid_from
+  FROM flagged GROUP BY customer_id, version)
+SELECT customer_id, name, email, region, signup_date, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+FROM versions"""
+
+ORDER_STATUS_UPSERT_SQL = f"""WITH {PARSED_ORDERS_CTE}
+SELECT order_id, customer_id, product, amount, order_date, status, source_file, received_at,
+       order_year_month
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC,
+             source_file DESC, customer_id NULLS FIRST, product NULLS FIRST, amount NULLS FIRST,
+             order_date NULLS FIRST, status NULLS FIRST) AS rn
+      FROM parsed_orders_m WHERE order_id IS NOT NULL) WHERE rn = 1"""
+
+STREAM_CLEAN_ORDERS_SQL = f"""WITH {PARSED_ORDERS_CTE} SELECT * FROM parsed_orders_m"""
+
+STREAM_MONTHLY_REVENUE_SQL = f"""WITH {PARSED_ORDERS_CTE}
+SELECT order_year_month, CAST(COALESCE(sum(amount), 0) AS DOUBLE) AS total_revenue
+FROM parsed_orders_m WHERE status = 'completed' GROUP BY order_year_month"""
+
+STREAM_CATEGORY_REVENUE_SQL = f"""WITH {PARSED_ORDERS_CTE}, {PRODUCTS_CTE}
+SELECT p.category, CAST(COALESCE(sum(o.amount), 0) AS DOUBLE) AS total_revenue,
+       count(o.order_id) AS order_count
+FROM parsed_orders_m o JOIN products p ON o.product = p.product_name
+WHERE o.status = 'completed' AND p.category IS NOT NULL GROUP BY p.category"""

@@ -51,6 +51,11 @@ CASES = {
     "reload_clean_orders": (q.reload_clean_orders, sql.CLEAN_ORDERS_SQL),
     "restart_cleaning_job": (q.restart_cleaning_job, sql.CLEAN_ORDERS_SQL),
     "analysis_job": (q.analysis_job, sql.ANALYSIS_JOB_SQL),
+    "late_order_arrivals": (q.late_order_arrivals, sql.LATE_ORDER_ARRIVALS_SQL),
+    "order_redelivery_dedup": (q.order_redelivery_dedup, sql.ORDER_REDELIVERY_DEDUP_SQL),
+    "customer_history": (q.customer_history, sql.CUSTOMER_HISTORY_SQL),
+    "customer_upsert": (q.customer_upsert, sql.CLEAN_CUSTOMERS_SQL),
+    "order_status_upsert": (q.order_status_upsert, sql.ORDER_STATUS_UPSERT_SQL),
 }
 
 
