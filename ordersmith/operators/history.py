@@ -65,7 +65,7 @@ def customer_history(customer_values: DataFrame) -> DataFrame:
                     .withColumn("_version", F.sum("_start").over(order)))
     versions = (numbered.groupBy("customer_id", "_version")
                 .agg(F.min("received_at").alias("valid_from"), F.first("attrs").alias("attrs")))
-    by_start = Window.partitionBy("customer_id").orderBy("valid_from")
+    by_start = Window.partitionBy("customer_id").orderBy("valid_from", "_version")
     valid_to = F.lead("valid_from").over(by_start)
     return versions.select(
         "customer_id", *[F.col(f"attrs.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES],

@@ -426,8 +426,9 @@ versions AS (
          min(received_at) AS valid_from
   FROM flagged GROUP BY customer_id, version)
 SELECT customer_id, name, email, region, signup_date, valid_from,
-       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
-       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from, version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from, version) IS NULL
+         AS is_current
 FROM versions"""
 
 ORDER_STATUS_UPSERT_SQL = f"""WITH {PARSED_ORDERS_CTE}
