@@ -65,13 +65,13 @@ def dashboard_kpis(monthly_exact: DataFrame, top: DataFrame) -> DataFrame:
     ``top`` is the top-customer report.  Total revenue is summed exactly and
     converted once.
     """
-    first = top.agg(F.min_by(F.struct("name", "total_spend"),
-                             F.struct((-F.col("total_spend")).alias("s"),
-                                      F.col("customer_id")))).scalar()
-    churned = top.agg(F.count_if("churned")).scalar()
+    leader = F.min_by(F.struct("name", "total_spend"),
+                      F.struct((-F.col("total_spend")).alias("s"), F.col("customer_id")))
+    figures = top.agg(F.struct(leader.alias("first"),
+                               F.count_if("churned").alias("churned"))).scalar()
     return monthly_exact.agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("total_revenue"),
         F.count(F.lit(1)).alias("revenue_months"),
-        first.getField("name").alias("top_spender_name"),
-        first.getField("total_spend").alias("top_spend"),
-        churned.alias("churned_count"))
+        figures.getField("first").getField("name").alias("top_spender_name"),
+        figures.getField("first").getField("total_spend").alias("top_spend"),
+        figures.getField("churned").alias("churned_count"))

@@ -58,23 +58,30 @@ def cleaning_report_for(table_name: str, before: DataFrame, after: DataFrame,
     """Rows before/after, rows removed, and null counts per column on both sides.
 
     A column present on one side only gets a zero count on the other side.
+    Each side is aggregated once into a single wide row which is then turned
+    into report rows; the row count removed is read from the typed side as a
+    scalar, so the (costly) cleaned side is computed only once.
     """
     columns = list(dict.fromkeys(list(before.columns) + list(after.columns)))
-    parts = []
-    for side, df in (("before", before), ("after", after)):
-        wide = df.agg(F.count(F.lit(1)).alias("_rows"), *_null_counts(df, columns))
-        long = _long_form(wide, columns, "column_name", "value")
-        parts.append(long.select(F.lit(f"nulls_{side}").alias("metric"), "column_name",
-                                 F.col("value").cast("long").alias("value")))
-        parts.append(wide.select(F.lit(f"rows_{side}").alias("metric"),
-                                 F.lit(None).cast("string").alias("column_name"),
-                                 F.col("_rows").alias("value")))
-    rows = parts[1].unionByName(parts[3])
-    removed = rows.agg(
-        F.lit(removed_metric).alias("metric"), F.lit(None).cast("string").alias("column_name"),
-        (F.sum(F.when(F.col("metric") == "rows_before", F.col("value")))
-         - F.sum(F.when(F.col("metric") == "rows_after", F.col("value")))).alias("value"))
-    out = parts[0].unionByName(parts[2]).unionByName(rows).unionByName(removed)
+    before_rows = before.agg(F.count(F.lit(1))).scalar()
+
+    def side(df: DataFrame, name: str, extra: list) -> DataFrame:
+        wide = df.agg(F.count(F.lit(1)).alias("_rows"), *_null_counts(df, columns),
+                      *[e for _, e in extra])
+        entries = [F.struct(F.lit(f"rows_{name}").alias("metric"),
+                            F.lit(None).cast("string").alias("column_name"),
+                            F.col("_rows").cast("long").alias("value"))]
+        entries += [F.struct(F.lit(f"nulls_{name}").alias("metric"),
+                             F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value"))
+                    for c in columns]
+        entries += [F.struct(F.lit(metric).alias("metric"),
+                             F.lit(None).cast("string").alias("column_name"),
+                             F.col(f"_{metric}").cast("long").alias("value"))
+                    for metric, _ in extra]
+        return wide.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+
+    removed = [(removed_metric, (before_rows - F.count(F.lit(1))).alias(f"_{removed_metric}"))]
+    out = side(before, "before", []).unionByName(side(after, "after", removed))
     return out.select(F.lit(table_name).alias("table_name"), "metric", "column_name", "value")
 
 

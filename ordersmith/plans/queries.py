@@ -246,9 +246,18 @@ def sort_top_customers(spark: SparkSession, base_dir: str, sort_column: str = "t
 
 
 def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Headline dashboard figures."""
+    """Headline dashboard figures.
+
+    Monthly revenue and the top customers both start from the cleaned
+    orders, so those are stored once in the checkpoint folder (cutting the
+    lineage) instead of being cleaned twice.
+    """
     t = Landing(spark, base_dir)
-    return explore.dashboard_kpis(reports.monthly_revenue_exact(t.product_facts), t.top)
+    cleaned = t.clean_orders.checkpoint()
+    facts = full_data(cleaned, t.clean_customers, t.products)
+    top = reports.top_customers(facts, t.parsed_orders)
+    monthly = reports.monthly_revenue_exact(order_products(cleaned, t.products))
+    return explore.dashboard_kpis(monthly, top)
 
 
 # ----------------------------------------------------------------- audits
