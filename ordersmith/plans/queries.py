@@ -22,7 +22,7 @@ from ordersmith.plans.storage import read_current
 from ordersmith.schemas import (CLEAN_ORDER_SCHEMA, TOP_CUSTOMERS_SCHEMA,
                                 CATEGORY_PERFORMANCE_SCHEMA, MONTHLY_REVENUE_SCHEMA,
                                 REGIONAL_ANALYSIS_SCHEMA)
-from ordersmith.session import fresh_work_dir
+from ordersmith.session import checkpointed, fresh_work_dir
 from ordersmith.sources import files
 from ordersmith.sources.landing import (apply_null_tokens, landing_manifest, read_landing,
                                         typed_customers, typed_orders, typed_products)
@@ -253,7 +253,7 @@ def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     lineage) instead of being cleaned twice.
     """
     t = Landing(spark, base_dir)
-    cleaned = t.clean_orders.checkpoint()
+    cleaned = checkpointed(t.clean_orders)
     facts = full_data(cleaned, t.clean_customers, t.products)
     top = reports.top_customers(facts, t.parsed_orders)
     monthly = reports.monthly_revenue_exact(order_products(cleaned, t.products))

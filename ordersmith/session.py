@@ -70,3 +70,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one costly intermediate feeds several branches of a plan; a
+    lost executor then re-reads the stored copy instead of recomputing it.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
