@@ -18,9 +18,12 @@ CUSTOMER_ATTRIBUTES = ("name", "email", "region", "signup_date")
 def late_order_arrivals(parsed_orders: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per order month: rows, rows later than ``late_after_days`` and the largest delay.
 
-    The delay is the UTC calendar date of ``received_at`` minus the order day.
+    The delay is the UTC calendar date of ``received_at`` minus the order day,
+    whatever the session time zone.
     """
-    delay = F.datediff(F.to_date(F.col("received_at")), F.col("order_date"))
+    utc_day = F.date_from_unix_date(
+        F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    delay = F.datediff(utc_day, F.col("order_date"))
     return (parsed_orders.where(F.col("order_date").isNotNull())
             .select("order_year_month", delay.alias("delay"))
             .groupBy("order_year_month")
