@@ -9,10 +9,12 @@ n-grams in any common order, so only documents that share one are compared:
    Frequent n-grams come last in the order, which keeps common passages out.
 3. Every shared n-gram ties its groups to the smallest of them.  The groups tied
    to one leader form a unit, which contains all pairs that could link there.
-4. Units expand into their classes, which are compared in blocks of bounded size.
+4. Units expand into their classes.  Counts of n-grams by hash bound how much two
+   sets can share, and classes that can link to none in their unit drop out.
+5. The texts of the others are compared in blocks of bounded size.
    In units of several blocks, members that link to the leader are not compared
    with each other, as they are connected already.
-5. Links join classes into connected components.
+6. Links join classes into connected components.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ COUNTERS = 1 << 20
 #: Classes, and n-grams of all of them, that one task compares at a time.
 BLOCK_CLASSES = 256
 BLOCK_GRAMS = 1 << 21
+#: Sets are also counted by the last bits of their n-grams, in so many parts.
+PARTS = 128
+#: Units of at most so many classes are thinned out by these counts before any text moves.
+THINNED_CLASSES = 1024
 
 
 def gram_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -96,7 +102,7 @@ def first_grams(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts = [], []
+            rows, firsts, parts = [], [], []
             for grams in gram_sets(batch.column("text").to_pylist(), size):
                 n = len(grams)
                 level = levels.value[(grams >> np.uint64(44)).astype(np.int64)]
@@ -105,6 +111,8 @@ def first_grams(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keys = np.partition(keys, count - 1)[:count] if n else keys
                 keys = mix(keys)
                 rows.append((n, *_digests(grams), int(keys.sum(dtype=np.uint64).astype(np.int64))))
+                parts.append(np.bincount((grams % np.uint64(PARTS)).astype(np.int64),
+                                         minlength=PARTS).astype("<u4").tobytes())
                 firsts.append((keys >> np.uint64(32)).astype(np.uint32).view(np.int32))
             n, set_a, set_b, first_digest = zip(*rows) if rows else ((), (), (), ())
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
@@ -112,13 +120,33 @@ def first_grams(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(set_a, pa.int64()),
                 pa.array(set_b, pa.int64()), pa.array(first_digest, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(
-                    np.concatenate([np.zeros(0, np.int32), *firsts])))],
-                ["doc_id", "n", "set_a", "set_b", "first_digest", "firsts"])
+                    np.concatenate([np.zeros(0, np.int32), *firsts]))),
+                pa.array(parts, pa.binary())],
+                ["doc_id", "n", "set_a", "set_b", "first_digest", "firsts", "parts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {kind}, n long, set_a long, set_b long, first_digest long, "
-                  "firsts array<int>")
+                  "firsts array<int>, parts binary")
+
+
+def _promising(percent: int):
+    """A function that keeps the classes of a unit that could link to another one there.
+
+    Two sets share at most the sum of their smaller counts over all parts.
+    """
+    def keep(unit: pd.DataFrame) -> pd.DataFrame:
+        unit = unit.drop_duplicates("class")
+        n = unit["n"].to_numpy()
+        parts = np.stack([np.frombuffer(x, "<u4") for x in unit["parts"]]).astype(np.int32)
+        found = np.zeros(len(unit), bool)
+        for i in range(len(unit) - 1):
+            most = np.minimum(parts[i], parts[i + 1:]).sum(axis=1, dtype=np.int64)
+            could = 100 * most >= percent * (n[i] + n[i + 1:] - most)
+            found[i] |= could.any()
+            found[i + 1:] |= could
+        return unit.loc[found, ["leader", "class", "n"]]
+    return keep
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -274,8 +302,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tied = entries.join(bounded(shared), "gram").select("leader", "group").distinct()
     tied = tied.unionAll(members.where("classes > 1").select(F.col("group").alias("leader"),
                                                              "group")).distinct()
-    units = checkpointed(tied.join(members.select("group", "class", "n"), "group")
-                         .select("leader", "class", "n"))
+    units = checkpointed(tied.join(members.drop("classes"), "group").drop("group"))
+    small = checkpointed(units.groupBy("leader").count().where(
+        F.col("count") <= THINNED_CLASSES).select("leader"))
+    thinned = (described.join(bounded(units.join(small, "leader", "left_semi")),
+                              ["doc_id", *as_set]).select("leader", "class", "n", "parts")
+               .groupBy("leader").applyInPandas(_promising(percent), "leader long, class long, n long"))
+    units = checkpointed(thinned.unionAll(
+        units.join(small, "leader", "left_anti").select("leader", "class", "n")))
 
     joined = components(links(docs, classes, units, size, percent)).withColumnRenamed(
         "node", "class")
