@@ -32,9 +32,11 @@ from ordersmith.llm.tables import bounded
 from ordersmith.llm.words import Words, mix, shingles, slices
 from ordersmith.session import checkpointed
 
-#: Counters for n-gram frequencies.  N-grams share counters, which only blurs the
-#: order of those that are rarer than an average counter.
-COUNTERS = 1 << 20
+#: N-grams that occur at least so often come last in the common order, the most
+#: frequent at the very end.  If there are too many to send to all tasks, only the
+#: most frequent do; that changes the number of comparisons, not the result.
+FREQUENT = 8
+MOST_FREQUENT = 4_000_000
 #: Classes, and n-grams of all of them, that one task compares at a time.
 BLOCK_CLASSES = 256
 BLOCK_GRAMS = 1 << 21
@@ -63,33 +65,63 @@ def _digests(grams: np.ndarray) -> tuple[int, int]:
             int(np.bitwise_xor.reduce(mix(mixed), initial=np.uint64(0)).astype(np.int64)))
 
 
-def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How often the n-grams of each counter occur in all documents, as a power of two."""
-    pieces = 64
+def _pack(values: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as 16-bit steps; a step of 65535 leads to no number yet."""
+    steps = np.diff(values.astype(np.int64), prepend=0)
+    ends = np.cumsum(steps // 65535 + 1)
+    out = np.full(ends[-1] if len(ends) else 0, 65535, "<u2")
+    out[ends - 1] = steps % 65535
+    return out.tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+
+def _unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, "<u2")
+    return np.cumsum(steps, dtype=np.int64)[steps < 65535]
+
+
+def frequent_grams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent n-grams of all documents: first 32 bits, sorted, and how often.
+
+    Every occurrence is counted.  N-grams travel as sorted lists by range.
+    """
+    bits = max(6, min(16, (docs.count() >> 12).bit_length()))
+    flush = 1 << 23
+
+    def listed(grams: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.sort(np.concatenate([np.zeros(0, np.uint32), *grams]))
+        cuts = np.searchsorted(values, np.arange((1 << bits) + 1, dtype=np.int64) << (32 - bits))
+        pieces = [_pack(values[low:high] - np.uint32(i << (32 - bits)))
+                  for i, (low, high) in enumerate(zip(cuts, cuts[1:]))]
+        return pa.RecordBatch.from_pydict({"piece": pa.array(range(1 << bits), pa.int32()),
+                                           "grams": pa.array(pieces, pa.binary())})
+
+    def by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             for _, encoded in slices(batch.column("text").to_pylist()):
                 grams = shingles(Words(encoded).hashes, size)
-                counts += np.bincount((grams >> np.uint64(44)).astype(np.int64),
-                                      minlength=COUNTERS)
-        parts = np.minimum(counts, 2**31 - 1).astype(np.int32).reshape(pieces, -1)
-        yield pa.RecordBatch.from_pydict({
-            "piece": pa.array(range(pieces), pa.int32()),
-            "counts": pa.array([x.tobytes() for x in parts], pa.binary())})
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(COUNTERS // pieces, np.int64)
-        for x in group["counts"]:
-            total += np.frombuffer(x, np.int32)
-        levels = np.ceil(2 * np.log2(total + 1)).astype(np.uint8)
-        return pd.DataFrame({"piece": group["piece"][:1], "levels": [levels.tobytes()]})
-
-    rows = (docs.select("text").mapInArrow(count, "piece int, counts binary")
-            .groupBy("piece").applyInPandas(add, "piece int, levels binary").collect())
-    levels = b"".join(r["levels"] for r in sorted(rows, key=lambda r: r["piece"]))
-    return np.frombuffer(levels, np.uint8) if rows else np.zeros(COUNTERS, np.uint8)
+                held.append((grams >> np.uint64(32)).astype(np.uint32))
+                count += len(grams)
+                if count >= flush:
+                    yield listed(held)
+                    held, count = [], 0
+        yield listed(held)
+
+    def count(piece: pd.DataFrame) -> pd.DataFrame:
+        grams, counts = np.unique(np.concatenate([_unpack(x) for x in piece["grams"]]),
+                                  return_counts=True)
+        often = counts >= FREQUENT
+        low = int(piece["piece"].iat[0]) << (32 - bits)
+        return pd.DataFrame({"gram": grams[often] + low, "count": counts[often]})
+
+    found = checkpointed(docs.select("text").mapInArrow(by_range, "piece int, grams binary")
+                         .groupBy("piece").applyInPandas(count, "gram long, count long"))
+    if found.count() > MOST_FREQUENT:
+        found = found.orderBy(F.desc("count"), "gram").limit(MOST_FREQUENT)
+    rows = found.toArrow()
+    grams, counts = (rows.column(name).to_numpy() for name in ("gram", "count"))
+    order = np.argsort(grams)
+    return grams[order], counts[order]
 
 
 def first_grams(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -98,14 +130,20 @@ def first_grams(docs: DataFrame, size: int, percent: int) -> DataFrame:
     Sets of n n-grams that link share one of their n - ceil(n * percent / 100) + 1
     first.  N-grams are cut to 32 bits there: that can only add comparisons.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, size))
+    frequent, counts = frequent_grams(docs, size)
+    # A last entry that no n-gram has, with a count of zero, stands for all others.
+    known = docs.sparkSession.sparkContext.broadcast((
+        np.append(frequent, 1 << 32), np.append(np.log2(counts) * 4, 0).astype(np.uint8)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, levels = known.value
         for batch in batches:
             rows, firsts, parts = [], [], []
             for grams in gram_sets(batch.column("text").to_pylist(), size):
                 n = len(grams)
-                level = levels.value[(grams >> np.uint64(44)).astype(np.int64)]
+                top = (grams >> np.uint64(32)).astype(np.int64)
+                at = np.searchsorted(frequent, top)
+                level = np.where(frequent[at] == top, levels[at], 0)
                 keys = (level.astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
                 count = n + (-percent * n) // 100 + 1 if n else 0
                 keys = np.partition(keys, count - 1)[:count] if n else keys
