@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordersmith.llm import decontamination, packing, personal_data, quality, similarity
+from ordersmith.llm import (decontamination, extraction, packing, personal_data, quality,
+                            similarity, toxicity, warc)
 from ordersmith.llm.tables import table
+from ordersmith.session import fresh_work_dir
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +36,26 @@ def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as WARC records and tell what can be read back of each."""
+    pages = table(spark, folder, "pages")
+    path = fresh_work_dir(spark, "page-archive")
+    warc.write_archive(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_archive(spark, path).select(
+        F.col("page_id").cast(kind).alias("page_id"), "payload_bytes",
+        F.col("digest").alias("payload_digest"), "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract_text(table(spark, folder, "pages"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"),
+                                    table(spark, folder, "labels"))
