@@ -39,17 +39,20 @@ _LETTERS = np.zeros(256, np.int64)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
 for _sign, _letter in zip("0134578@$", "oieastbas"):
     _LETTERS[ord(_sign)] = ord(_letter) - 96
-_LETTERS[128:192] = 27 + np.arange(64) % 37
+_LETTERS[128:192] = 27 + np.arange(64) % 36
+BEGINNING = 63
 
 
 class Triples:
     """Letter triples of some words of a slice of texts."""
 
     def __init__(self, words: Words, chosen: np.ndarray):
-        starts, sizes = words.starts[chosen], (words.ends - words.starts)[chosen]
+        # With the byte before a word, which stands for its beginning.
+        starts, sizes = words.starts[chosen] - 1, (words.ends - words.starts)[chosen] + 1
         ends = np.cumsum(sizes)
         at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
         letters = _LETTERS[words.data[at]]
+        letters[ends - sizes] = BEGINNING
         kept = letters > 0
         self.count = len(chosen)
         self.letters = np.append(letters[kept], np.zeros(4, np.int64))
@@ -135,7 +138,8 @@ def learn(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
     in_clean = np.bincount(each[~in_toxic], minlength=len(kinds))
     contexts = np.unique(np.stack([each[in_toxic].astype(np.uint64), before[in_toxic]]), axis=1)
     seen = np.bincount(contexts[0].astype(np.int64), minlength=len(kinds))
-    insults = np.flatnonzero((in_clean == 0) & (seen >= 3))
+    # Copies of a document repeat its rare words beside the same neighbours.
+    insults = np.flatnonzero((in_clean == 0) & (seen >= max(3, label.sum() // 100)))
     clean = np.flatnonzero(in_clean > 0)
     if not len(insults) or not len(clean):
         return None
