@@ -15,9 +15,9 @@ from ordersmith.functions.text import _col
 
 #: Accepted order-date shapes, tried in this order, with the Spark pattern that
 #: reads each.  Day and month may have one or two digits; the year has four.
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-MONTH_FIRST_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+MONTH_FIRST_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 
 ORDER_DATE_FORMATS = (
     (ISO_SHAPE, "yyyy-M-d"),

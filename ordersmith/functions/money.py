@@ -12,7 +12,7 @@ AMOUNT_TYPE = DecimalType(18, 3)
 
 #: A plain decimal number: optional sign, digits, optional point and digits.
 #: No spaces, grouping commas, currency or exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_amount(c: Column | str, amount_type: DecimalType = AMOUNT_TYPE) -> Column:

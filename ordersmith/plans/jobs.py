@@ -26,10 +26,9 @@ from ordersmith.operators.quality import cleaning_report_for, unmatched_count
 from ordersmith.plans.storage import committed, publish, read_current
 from ordersmith.schemas import (CLEAN_CUSTOMER_SCHEMA, CLEAN_ORDER_SCHEMA,
                                 RAW_CUSTOMER_SCHEMA, RAW_ORDER_SCHEMA, RAW_PRODUCT_SCHEMA)
-from ordersmith.sources.files import CSV_OPTIONS
+from ordersmith.sources.files import CSV_OPTIONS, escape_backslashes
 from ordersmith.sources.guard import guarded_read
-from ordersmith.sources.landing import (spread_scan, table_path, typed_customers,
-                                        typed_orders, typed_products)
+from ordersmith.sources.landing import (table_path, typed_customers, typed_orders)
 
 CLEANING_STEPS = ("customers_clean", "orders_clean")
 REPORT_NAMES = ("monthly_revenue", "top_customers", "category_performance",
@@ -40,7 +39,7 @@ def read_raw_inputs(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataF
     """Guarded, typed customer and order scans of ``raw_dir``."""
     customers = guarded_read(spark, table_path(raw_dir, "customer_rows"), RAW_CUSTOMER_SCHEMA)
     orders = guarded_read(spark, table_path(raw_dir, "order_rows"), RAW_ORDER_SCHEMA)
-    return typed_customers(spread_scan(customers)), typed_orders(spread_scan(orders))
+    return typed_customers(customers), typed_orders(orders)
 
 
 def _done_in_run(spark: SparkSession, table_dir: str, run_id: str) -> bool:
@@ -99,10 +98,9 @@ def run_analysis_job(spark: SparkSession, processed_dir: str, raw_dir: str,
     """Store the four reports; return reference date and unmatched counts."""
     run_id = run_id or uuid.uuid4().hex
     customers, orders = read_cleaned(spark, processed_dir)
-    products = typed_products(spread_scan(spark.read.schema(RAW_PRODUCT_SCHEMA).parquet(
-        table_path(raw_dir, "product_rows"))))
+    products = spark.read.schema(RAW_PRODUCT_SCHEMA).parquet(table_path(raw_dir, "product_rows"))
     for name, report in build_reports(customers, orders, products).items():
-        publish(report, f"{out_dir}/{name}", "csv", run_id=run_id, options=CSV_OPTIONS,
+        publish(escape_backslashes(report), f"{out_dir}/{name}", "csv", run_id=run_id, options=CSV_OPTIONS,
                 single_file=True)
     return orders.agg(
         F.max("order_date").alias("reference_date"),

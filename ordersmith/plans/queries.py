@@ -25,7 +25,7 @@ from ordersmith.schemas import (CLEAN_ORDER_SCHEMA, TOP_CUSTOMERS_SCHEMA,
 from ordersmith.session import checkpointed, fresh_work_dir
 from ordersmith.sources import files
 from ordersmith.sources.landing import (apply_null_tokens, landing_manifest, read_landing,
-                                        typed_customers, typed_orders, typed_products)
+                                        typed_customers, typed_orders)
 
 
 class Landing:
@@ -61,7 +61,7 @@ class Landing:
 
     @cached_property
     def products(self) -> DataFrame:
-        return typed_products(self.raw_products)
+        return self.raw_products
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -267,7 +267,7 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Landing(spark, base_dir)
     return quality.null_profile({
         "customer_rows": t.customers, "order_rows": t.text_orders,
-        "product_rows": t.products})
+        "product_rows": apply_null_tokens(t.products)})
 
 
 def rejected_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -133,9 +133,12 @@ clean_customers AS (
                received_at DESC, source_file DESC, name ASC NULLS FIRST, email ASC NULLS FIRST,
                region ASC NULLS FIRST) AS rn FROM customer_values) WHERE rn = 1)"""
 
-PRODUCTS_CTE = f"""products AS (
+#: Reports use the catalog as stored; only the null profile applies null tokens.
+PRODUCTS_CTE = "products AS (SELECT * FROM product_rows)"
+
+TYPED_PRODUCTS_CTE = f"""products AS (
   SELECT {_tok('product_id')} AS product_id, {_tok('product_name')} AS product_name,
-         {_tok('category')} AS category, CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS unit_price,
+         {_tok('category')} AS category, unit_price,
          {_tok('source_file')} AS source_file
   FROM product_rows)"""
 
@@ -257,7 +260,7 @@ SELECT (SELECT CAST(COALESCE(sum(revenue), 0) AS DOUBLE) FROM monthly) AS total_
        (SELECT total_spend FROM first_row) AS top_spend,
        (SELECT count(*) FILTER (WHERE churned) FROM top10) AS churned_count"""
 
-NULL_PROFILE_SQL = f"""WITH {TEXT_ORDERS_CTE}, {TYPED_CUSTOMERS_CTE}, {PRODUCTS_CTE}
+NULL_PROFILE_SQL = f"""WITH {TEXT_ORDERS_CTE}, {TYPED_CUSTOMERS_CTE}, {TYPED_PRODUCTS_CTE}
 SELECT 'order_rows' AS table_name, column_name, null_count, (SELECT count(*) FROM text_orders) AS row_count
 FROM (UNPIVOT (SELECT count(*) FILTER (WHERE order_id IS NULL) AS order_id,
                       count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,

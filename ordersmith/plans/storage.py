@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -39,7 +40,10 @@ def committed(spark: SparkSession, table_dir: str) -> DataFrame:
     """All commit records of a table (empty when nothing was committed)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{table_dir}/commits")
-    except Exception:
+    except AnalysisException as error:
+        # Any other failure must not pass for a table without commits.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 

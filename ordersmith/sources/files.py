@@ -2,7 +2,8 @@
 
 CSV written here keeps text byte for byte (no edge trimming), writes nulls as
 ``\\N`` so they stay apart from empty strings (written as quoted ``""``), and
-keeps timestamps to the microsecond.
+keeps timestamps to the microsecond.  A text that starts with a backslash gets
+one more, so that the text ``\\N`` is not taken for a null.
 Reading binds columns by header name and restores the declared types.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType,
-                               LongType, StructType, TimestampType)
+                               LongType, StringType, StructType, TimestampType)
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -28,13 +29,22 @@ CSV_OPTIONS = {
 }
 
 
+def escape_backslashes(df: DataFrame) -> DataFrame:
+    """Put a backslash before every text that starts with one."""
+    return df.select(*[
+        F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name))
+        .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
+        else F.col(f.name) for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as header CSV into a new folder ``path``.
 
     ``single_file`` gathers the rows into one file; use it only for reports
     whose size is bounded (a top-k table, one row per month or category).
     """
-    out = df.coalesce(1) if single_file else df
+    out = escape_backslashes(df)
+    out = out.coalesce(1) if single_file else out
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
@@ -46,7 +56,7 @@ def _restore(column: str, dtype):
         return F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
     if isinstance(dtype, (BooleanType, DoubleType, DecimalType, LongType, IntegerType)):
         return c.try_cast(dtype)
-    return c
+    return F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,

@@ -30,25 +30,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster has cores.
-
-    A parquet file with a single row group is read by one task however large
-    it is; the per-row parsing that follows would then run on one core.  Large
-    inputs already arrive in many splits and are left untouched, so this adds
-    a shuffle only where the scan is too narrow to keep the cluster busy.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
-
-
 def read_landing(spark: SparkSession, base_dir: str, name: str,
                  schema: StructType | None = None) -> DataFrame:
     """Read a landing table with its declared schema; columns bind by name."""
     schema = schema or LANDING_SCHEMAS[name]
-    return spread_scan(spark.read.schema(schema).parquet(table_path(base_dir, name)))
+    return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
 def apply_null_tokens(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
@@ -70,12 +56,6 @@ def typed_customers(raw_customers: DataFrame) -> DataFrame:
     return apply_null_tokens(raw_customers)
 
 
-def typed_products(raw_products: DataFrame) -> DataFrame:
-    """Catalog rows with null tokens removed and NaN prices read as null."""
-    df = apply_null_tokens(raw_products)
-    return df.withColumn("unit_price", F.nanvl("unit_price", F.lit(None).cast("double")))
-
-
 def typed_order_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed scan of ``order_rows`` below ``base_dir``."""
     return typed_orders(read_landing(spark, base_dir, "order_rows"))
@@ -86,11 +66,6 @@ def typed_customer_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_customers(read_landing(spark, base_dir, "customer_rows"))
 
 
-def typed_product_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed scan of ``product_rows`` below ``base_dir``."""
-    return typed_products(read_landing(spark, base_dir, "product_rows"))
-
-
 def landing_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landing-file manifest with null tokens removed."""
     return apply_null_tokens(read_landing(spark, base_dir, "landing_files"))

@@ -1,8 +1,7 @@
 """Order rows cleaned, audited and summed continuously as landing files arrive.
 
 The source is a folder (or glob) of landing files read with the declared
-raw schema.  Row-level outputs (cleaned rows, quarantine rows, first
-arrivals) go to file sinks, whose checkpoint and commit log give
+raw schema.  Row-level outputs (cleaned rows, quarantine rows) go to file sinks, whose checkpoint and commit log give
 exactly-once output across stops and restarts.  Running totals are kept in
 the streaming state store and each micro-batch stores the whole result as a
 new committed table version.
@@ -13,11 +12,9 @@ history are not known until it has arrived.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordersmith.operators.cleaning import parse_orders
 from ordersmith.operators.enrich import completed
@@ -27,9 +24,6 @@ from ordersmith.plans.storage import publish
 from ordersmith.schemas import RAW_ORDER_SCHEMA
 from ordersmith.sources.landing import typed_orders
 
-#: How long after its first delivery a re-sent order row may still arrive.
-RESEND_HORIZON_DAYS = 20
-
 
 def read_landing_stream(spark: SparkSession, source: str,
                         files_per_batch: int = 1) -> DataFrame:
@@ -93,38 +87,31 @@ def start_category_revenue(raw: DataFrame, products: DataFrame, table_dir: str,
     return _snapshots(totals, table_dir, checkpoint)
 
 
-def _first_arrival(horizon_ms: int):
-    def first(key, batches, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        rows = rows.sort_values(["received_at", "source_file"], kind="mergesort").head(1)
-        first_ms = int(pd.Timestamp(rows["received_at"].iloc[0]).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(first_ms + 2 * horizon_ms)
-        yield rows
-    return first
-
-
-def first_arrivals(raw: DataFrame, horizon_days: int = RESEND_HORIZON_DAYS) -> DataFrame:
-    """Pass each business record once: its earliest delivery.
-
-    Records are keyed by all business columns (nulls equal).  Each key keeps
-    a one-flag state until the event-time watermark is well past the resend
-    horizon, so the state holds only recent records.  Within a micro-batch
-    the earliest ``(received_at, source_file)`` of a key wins.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each business record once, as first delivered; works on streams and tables.
+
+    Records are told apart by all business columns, with nulls equal.  The earliest
+    ``(received_at, source_file)`` wins, however late it comes.
     """
-    horizon_ms = horizon_days * 86_400_000
-    return (raw.withWatermark("received_at", f"{horizon_days} days")
-            .groupBy(*ORDER_BUSINESS_COLUMNS)
-            .applyInPandasWithState(_first_arrival(horizon_ms), RAW_ORDER_SCHEMA,
-                                    "seen boolean", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    first = rows.groupBy(*ORDER_BUSINESS_COLUMNS).agg(
+        F.min(F.struct("received_at", "source_file")).alias("first"))
+    return first.select("*", "first.*").select(*RAW_ORDER_SCHEMA.names)
 
 
 def start_order_dedup(raw: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Append first arrivals of every business record to ``out_dir``."""
-    return _append(first_arrivals(raw), out_dir, checkpoint)
+    """Append every record to ``out_dir`` when it first comes, or comes from earlier.
+
+    The state keeps every record, since a repeat may come at any time; for large
+    histories use Spark's RocksDB state store.  A batch that is repeated after a stop
+    may append its rows again, which ``read_order_dedup`` evens out.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(out_dir)
+
+    return (first_arrivals(raw).writeStream.outputMode("update").foreachBatch(store)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_order_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The first arrivals that ``start_order_dedup`` has stored so far."""
+    return first_arrivals(spark.read.schema(RAW_ORDER_SCHEMA).parquet(out_dir))

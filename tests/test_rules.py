@@ -27,8 +27,8 @@ def one_column(spark, values, expr):
 
 
 def test_email_rule(spark):
-    got = one_column(spark, ["user@example.com", "USER@EXAMPLE.COM", "userwithnoat.com",
-                             "user@nodot", "", None, "@.", "a@b@c.d", "a@b.c@d"],
+    got = one_column(spark, ["mia.k@shop.test", "MIA.K@SHOP.TEST", "mia.shop.test",
+                             "mia@shop", "", None, "@.", "a@b@c.d", "a@b.c@d"],
                      lambda c: is_valid_email(normalize_email(c)))
     assert got == [True, True, False, False, False, False, True, True, False]
 
@@ -80,19 +80,19 @@ def orders_df(spark, rows):
 
 def test_clean_customers_keeps_latest(spark):
     raw = customers_df(spark, [
-        ("C001", "  Alice  ", "alice@example.com", "North", "2023-01-10"),
-        ("C002", "Bob", "bademail", "South", "2023-02-01"),
-        ("C001", "Alice", "alice@example.com", None, "2022-12-01"),
-        ("C003", "Charlie", None, "", "2023-03-05"),
+        ("K-7", "Ines old", "ines@mail.test", "West", "2024-02-28"),
+        ("K-7", "\tInes ", "ines@mail.test", "Central", "2024-02-29"),
+        ("K-8", "Otto", "otto at mail", "East", "2023-11-30"),
+        ("K-9", "Pia", "", None, "2024-07-01"),
         (None, "Nobody", "x@y.z", "NA", "2023-01-01"),
         (None, "Nobody2", "x@y.z", "West", None),
     ])
     got = {r["customer_id"]: r for r in clean_customers(raw).collect()}
-    assert set(got) == {"C001", "C002", "C003", None}
-    assert got["C001"]["name"] == "Alice" and got["C001"]["region"] == "North"
-    assert got["C001"]["signup_date"] == dt.date(2023, 1, 10)
-    assert got["C002"]["is_valid_email"] is False
-    assert got["C003"]["region"] == "Unknown" and got["C003"]["email"] is None
+    assert set(got) == {"K-7", "K-8", "K-9", None}
+    assert got["K-7"]["name"] == "Ines" and got["K-7"]["region"] == "Central"
+    assert got["K-7"]["signup_date"] == dt.date(2024, 2, 29)
+    assert got["K-8"]["is_valid_email"] is False
+    assert got["K-9"]["region"] == "Unknown" and got["K-9"]["email"] is None
     assert got[None]["name"] == "Nobody"
 
 
@@ -108,18 +108,18 @@ def test_clean_customers_is_idempotent(spark):
 
 def test_clean_orders_rules(spark):
     raw = orders_df(spark, [
-        ("O001", "C001", "Laptop", "50000", "2023-05-10", "done"),
-        ("O002", None, "Mouse", None, "15/06/2023", "Pending"),
-        (None, None, "Keyboard", "800", "07-20-2023", "canceled"),
-        ("O003", "C002", "Laptop", "75000", "2023-08-01", "completed"),
-        ("O004", "C002", "Laptop", "Rs 900", "TBD", "Done"),
+        ("R-1", "K-7", "Teapot", "18.40", "30/09/2024", "finished"),
+        ("R-2", "K-8", "Teapot", "22.40", "2024-10-02", "refund"),
+        ("R-3", "K-8", "Teapot", "12\n", "soon", "Done"),
+        ("R-4", None, "Lamp", None, "11-05-2024", "in progress"),
+        (None, None, "Lamp", "35", "2024-11-06", "cancel"),
     ])
     got = {r["order_id"]: r for r in clean_orders(raw).collect()}
-    assert set(got) == {"O001", "O002", "O003", "O004"}
-    assert got["O001"]["status"] == "completed" and got["O001"]["order_year_month"] == "2023-05"
-    assert got["O002"]["amount"] is None and got["O002"]["order_year_month"] == "2023-06"
-    assert got["O004"]["amount"] == Decimal("62500.000")
-    assert got["O004"]["order_year_month"] is None and got["O004"]["status"] == "Done"
+    assert set(got) == {"R-1", "R-2", "R-3", "R-4"}
+    assert got["R-1"]["status"] == "completed" and got["R-1"]["order_year_month"] == "2024-09"
+    assert got["R-4"]["amount"] is None and got["R-4"]["order_year_month"] == "2024-11"
+    assert got["R-3"]["amount"] == Decimal("20.400")  # the median, as a line break is no number
+    assert got["R-3"]["order_year_month"] is None and got["R-3"]["status"] == "Done"
 
 
 def test_median_fill_edges(spark):
