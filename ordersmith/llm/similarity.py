@@ -9,6 +9,7 @@ n-grams in any common order, so only documents that share one are compared:
    Frequent n-grams come last in the order, which keeps common passages out.
 3. Every shared n-gram ties its groups to the smallest of them.  The groups tied
    to one leader form a unit, which contains all pairs that could link there.
+   Units that lie within another one are dropped.
 4. Units expand into their classes.  Counts of n-grams by hash bound how much two
    sets can share, and classes that can link to none in their unit drop out.
 5. The texts of the others are compared in blocks of bounded size.
@@ -168,6 +169,19 @@ def first_grams(docs: DataFrame, size: int, percent: int) -> DataFrame:
                   "firsts array<int>, parts binary")
 
 
+def without_contained(units: DataFrame) -> DataFrame:
+    """Drop units whose classes all belong to another unit, where they meet anyway.
+
+    The other unit is the one with the smallest leader that each of them has, so
+    it is never dropped itself.
+    """
+    lowest = units.groupBy("class").agg(F.min("leader").alias("lowest"))
+    contained = (units.select("leader", "class").join(lowest, "class").groupBy("leader")
+                 .agg(F.min("lowest").alias("lowest"), F.max("lowest").alias("highest"))
+                 .where("lowest = highest and lowest <> leader").select("leader"))
+    return units.join(bounded(checkpointed(contained)), "leader", "left_anti")
+
+
 def _promising(percent: int):
     """A function that keeps the classes of a unit that could link to another one there.
 
@@ -341,6 +355,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tied = tied.unionAll(members.where("classes > 1").select(F.col("group").alias("leader"),
                                                              "group")).distinct()
     units = checkpointed(tied.join(members.drop("classes"), "group").drop("group"))
+    units = checkpointed(without_contained(units))
     small = checkpointed(units.groupBy("leader").count().where(
         F.col("count") <= THINNED_CLASSES).select("leader"))
     thinned = (described.join(bounded(units.join(small, "leader", "left_semi")),
@@ -348,6 +363,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                .groupBy("leader").applyInPandas(_promising(percent), "leader long, class long, n long"))
     units = checkpointed(thinned.unionAll(
         units.join(small, "leader", "left_anti").select("leader", "class", "n")))
+    units = without_contained(units)
 
     joined = components(links(docs, classes, units, size, percent)).withColumnRenamed(
         "node", "class")
