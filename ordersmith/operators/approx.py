@@ -24,9 +24,9 @@ def approx_region_customers(clean_customers: DataFrame, rsd: float = DISTINCT_RS
             .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
 
 
-def approx_monthly_active_customers(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct buying customers per order month."""
-    return (completed(facts)
+    return (completed(orders)
             .where(F.col("customer_id").isNotNull() & F.col("order_year_month").isNotNull())
             .groupBy("order_year_month")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_buyers")))

@@ -7,7 +7,8 @@ normalised name/email/region and an email validity flag.
 missing amounts filled with the exact median of their product, statuses
 mapped to the vocabulary and the order month derived.
 
-Both take the typed scans from :mod:`ordersmith.sources.landing` and are lazy.
+Both take the typed scans from :mod:`ordersmith.sources.landing`.  ``clean_orders``
+stores the medians before it returns; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ordersmith.functions.dates import parse_iso_date, parse_order_date, year_mo
 from ordersmith.functions.emails import is_valid_email, normalize_email
 from ordersmith.functions.status import normalize_status
 from ordersmith.functions.text import blank_to_null, strip_space
-from ordersmith.operators.medians import exact_group_median
+from ordersmith.operators.medians import fill_with_group_median
 
 #: Region given to a customer that has none.
 REGION_FOR_NULL = "Unknown"
@@ -99,24 +100,6 @@ def parse_orders(typed_orders: DataFrame) -> DataFrame:
             .select(*CLEAN_ORDER_COLUMNS))
 
 
-def fill_with_group_median(df: DataFrame, key: str = "product",
-                           value: str = "amount") -> DataFrame:
-    """Fill null ``value`` with the exact median of its ``key`` group.
-
-    The median is taken over all rows of ``df`` (any status or date).  A row
-    whose key is null, or whose group has no value, keeps a null.  Only the
-    rows that need a value are joined to the medians; rows that already have
-    one pass straight through without a shuffle.
-    """
-    medians = exact_group_median(df, key, value).select(key, F.col("median").alias("_median"))
-    known = df.where(F.col(value).isNotNull())
-    missing = (df.where(F.col(value).isNull())
-                 .join(medians, key, "left")
-                 .withColumn(value, F.col("_median").cast(df.schema[value].dataType))
-                 .select(*df.columns))
-    return known.unionByName(missing)
-
-
 def clean_orders(typed_orders: DataFrame) -> DataFrame:
     """Cleaned order rows; repeats are kept."""
     return fill_with_group_median(parse_orders(typed_orders)).select(*CLEAN_ORDER_COLUMNS)

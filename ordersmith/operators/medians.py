@@ -1,22 +1,14 @@
 """Exact per-group median that never gathers one group into one task.
 
-``F.median`` / ``percentile`` keep every value of a group in one aggregation
-buffer, so a product that holds a tenth (or a third) of all order rows would
-be sorted by a single task.  Here the rank of every distinct value is found
-with bounded work per task instead:
-
-1. Values become non-negative integers ``u`` (unscaled decimal plus an
-   offset) and are pre-aggregated to ``(key, u) -> count``.  That shuffle is
-   keyed by the value too, so a hot key is spread over all reducers, and the
-   map side combines repeats before anything moves.
-2. ``u`` is cut into fixed-width digits.  For every level, a histogram counts
-   rows per ``(key, prefix above the digit, digit)``.  One histogram group
-   (a key and a prefix) has at most ``2**digit_bits`` rows whatever the data
-   size, so the running counts a window computes over it are bounded.
-3. The number of rows of a key below ``u`` is the sum, over the levels, of
-   the running count of the digit of ``u`` under its prefix.  Each distinct
-   value is joined to its one histogram row per level on the full
-   ``(key, level, prefix, digit)`` key, so no join key is hot either.
+``F.median`` / ``percentile`` keep every distinct value of a group in one
+aggregation buffer, so a product that holds a third of all order rows would be
+sorted by a single task.  Here the middle values are found in two steps:
+
+1. Rows are counted per key and exact value, which is combined map-side, and then
+   per key and range of values.  The ranges get wider with the value, so a key has
+   at most ``120 * RANGES_PER_DOUBLING`` of them, whatever the data size.  Running
+   counts over the ranges tell which one holds the middle rank.
+2. Only the values in that range are ranked.
 
 The values whose rank range holds ``(n-1)//2`` or ``n//2`` (0-based) are the
 middle values; their mean is the interpolated median.
@@ -28,49 +20,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_OFFSET = 1 << 60          # |unscaled decimal(18, s)| < 10**18 < 2**60
-_VALUE_BITS = 61           # offset values lie in [0, 2**61)
+from ordersmith.session import checkpointed
+
+RANGES_PER_DOUBLING = 1024
+#: Medians are sent to all tasks up to this size.
+BROADCAST_BYTES = 50_000_000
 
 
 def value_counts(df: DataFrame, key: str, value: str, scale: int) -> DataFrame:
-    """``(k, u, c)``: how often each exact value occurs per non-null key."""
-    unscaled = (F.col(value) * F.lit(10 ** scale)).cast("long") + F.lit(_OFFSET)
-    return (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    """``(k, r, u, c)``: how often each exact value ``u`` of range ``r`` occurs per non-null key."""
+    unscaled = (F.col(value) * F.lit(10 ** scale)).cast("long")
+    counts = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
               .select(F.col(key).alias("k"), unscaled.alias("u"))
               .groupBy("k", "u").agg(F.count(F.lit(1)).alias("c")))
-
-
-def ranked_values(counts: DataFrame, digit_bits: int = 16) -> DataFrame:
-    """``(k, u, c, below, n)``: rows of key ``k`` below ``u``, and the key's total."""
-    levels = -(-_VALUE_BITS // digit_bits)
-    mask = (1 << digit_bits) - 1
-    top_shift = digit_bits * (levels - 1)
-    entries = []
-    for level in range(levels):
-        shift = top_shift - digit_bits * level
-        prefix: Column = (F.lit(0).cast("long") if level == 0
-                          else F.shiftright("u", shift + digit_bits))
-        digit = F.shiftright("u", shift).bitwiseAND(F.lit(mask))
-        entries.append(F.struct(F.lit(level).alias("lvl"), prefix.alias("prefix"),
-                                digit.cast("long").alias("digit")))
-    keys = ["k", "lvl", "prefix", "digit"]
-    digits = (counts.select("k", "u", "c", F.explode(F.array(*entries)).alias("e"))
-                    .select("k", "u", "c", "e.lvl", "e.prefix", "e.digit"))
-    group = Window.partitionBy("k", "lvl", "prefix")
-    before = group.orderBy("digit").rowsBetween(Window.unboundedPreceding, -1)
-    hist = (digits.groupBy(*keys).agg(F.sum("c").alias("hc"))
-                  .select(*keys,
-                          F.coalesce(F.sum("hc").over(before), F.lit(0)).alias("below"),
-                          F.when(F.col("lvl") == 0, F.sum("hc").over(group)).alias("n")))
-    return (digits.join(hist, keys)
-                  .groupBy("k", "u")
-                  .agg(F.max("c").alias("c"), F.sum("below").alias("below"),
-                       F.max("n").alias("n")))
+    u = F.col("u")
+    order = F.signum(u) * F.log2(F.abs(u) + 1) * RANGES_PER_DOUBLING
+    return counts.withColumn("r", F.coalesce(F.floor(order), F.lit(0)))
 
 
 def exact_group_median(df: DataFrame, key: str, value: str, scale: int = 3,
-                       result_type: DecimalType = DecimalType(18, 3),
-                       digit_bits: int = 16) -> DataFrame:
+                       result_type: DecimalType = DecimalType(18, 3)) -> DataFrame:
     """Exact median of ``value`` per non-null ``key``.
 
     Returns ``(key, known_count, median)`` for every key with at least one
@@ -78,17 +47,50 @@ def exact_group_median(df: DataFrame, key: str, value: str, scale: int = 3,
     middle values for an even count, repeats counted.  ``scale`` is the
     number of decimal places of ``value``.
     """
-    ranked = ranked_values(value_counts(df, key, value, scale), digit_bits)
-    lo_rank = F.floor((F.col("n") - 1) / 2)
-    hi_rank = F.floor(F.col("n") / 2)
+    def holds_middle(below: Column, count: Column) -> Column:
+        low, high = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+        return (below <= high) & (low < below + count)
 
-    def holds(rank: Column) -> Column:
-        return (F.col("below") <= rank) & (rank < F.col("below") + F.col("c"))
+    def before(column: str, window) -> Column:
+        rows = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(rows), F.lit(0))
 
-    middle = ranked.where(holds(lo_rank) | holds(hi_rank))
-    both = middle.groupBy("k").agg(F.max("n").alias("n"),
-                                   F.min("u").alias("lo"), F.max("u").alias("hi"))
-    twice = (F.col("lo") + F.col("hi") - F.lit(2 * _OFFSET)).cast(DecimalType(38, 0))
+    counts = value_counts(df, key, value, scale)
+    of_key = Window.partitionBy("k")
+    ranges = (counts.groupBy("k", "r").agg(F.sum("c").alias("in_range"))
+              .select("k", "r", "in_range", F.sum("in_range").over(of_key).alias("n"),
+                      before("in_range", of_key.orderBy("r")).alias("start"))
+              .where(holds_middle(F.col("start"), F.col("in_range")))
+              .select("k", "r", "n", "start"))
+    below = F.col("start") + before("c", Window.partitionBy("k", "r").orderBy("u"))
+    both = (counts.join(ranges, ["k", "r"]).withColumn("below", below)
+            .where(holds_middle(F.col("below"), F.col("c")))
+            .groupBy("k").agg(F.max("n").alias("n"), F.min("u").alias("lo"), F.max("u").alias("hi")))
+    twice = (F.col("lo") + F.col("hi")).cast(DecimalType(38, 0))
     median = (twice / F.lit(2 * 10 ** scale)).cast(result_type)
     return both.select(F.col("k").alias(key), F.col("n").alias("known_count"),
                        median.alias("median"))
+
+
+def fill_with_group_median(df: DataFrame, key: str = "product",
+                           value: str = "amount") -> DataFrame:
+    """Fill null ``value`` with the exact median of its ``key`` group.
+
+    The median is taken over all rows of ``df`` (any status or date).  A row
+    whose key is null, or whose group has no value, keeps a null.
+
+    The medians, one row per key, are stored first.  If they are small, they go to
+    all tasks and no row of ``df`` is shuffled; else only rows without a value are.
+    """
+    medians = checkpointed(exact_group_median(df, key, value).select(
+        key, F.col("median").cast(df.schema[value].dataType).alias("_median")))
+    size = medians.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 24)).first()[0] or 0
+
+    def filled(rows: DataFrame, found: DataFrame) -> DataFrame:
+        return (rows.join(found, key, "left")
+                .withColumn(value, F.coalesce(value, "_median")).select(*df.columns))
+
+    if size <= BROADCAST_BYTES:
+        return filled(df, F.broadcast(medians))
+    return df.where(F.col(value).isNotNull()).unionByName(
+        filled(df.where(F.col(value).isNull()), medians))

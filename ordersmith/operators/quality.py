@@ -53,36 +53,55 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --------------------------------------------------------- cleaning report
 
-def cleaning_report_for(table_name: str, before: DataFrame, after: DataFrame,
-                        removed_metric: str) -> DataFrame:
+def _table_report(table_name: str, before: DataFrame, after: DataFrame, removed_metric: str,
+                  nulls_after: dict[str, F.Column]) -> DataFrame:
     """Rows before/after, rows removed, and null counts per column on both sides.
 
-    A column present on one side only gets a zero count on the other side.
-    Each side is aggregated once into a single wide row which is then turned
-    into report rows; the row count removed is read from the typed side as a
-    scalar, so the (costly) cleaned side is computed only once.
+    A column present on one side only gets a zero count on the other side.  Each
+    side is read once; its rows count for or against the number removed.
     """
     columns = list(dict.fromkeys(list(before.columns) + list(after.columns)))
-    before_rows = before.agg(F.count(F.lit(1))).scalar()
-
-    def side(df: DataFrame, name: str, extra: list) -> DataFrame:
-        wide = df.agg(F.count(F.lit(1)).alias("_rows"), *_null_counts(df, columns),
-                      *[e for _, e in extra])
-        entries = [F.struct(F.lit(f"rows_{name}").alias("metric"),
-                            F.lit(None).cast("string").alias("column_name"),
-                            F.col("_rows").cast("long").alias("value"))]
-        entries += [F.struct(F.lit(f"nulls_{name}").alias("metric"),
-                             F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value"))
-                    for c in columns]
-        entries += [F.struct(F.lit(metric).alias("metric"),
-                             F.lit(None).cast("string").alias("column_name"),
-                             F.col(f"_{metric}").cast("long").alias("value"))
-                    for metric, _ in extra]
+
+    def side(df: DataFrame, name: str, sign: int, known: dict[str, F.Column]) -> DataFrame:
+        wide = df.agg(F.count(F.lit(1)).alias("_rows"), *_null_counts(df, columns))
+
+        def entry(metric: str, column: str | None, value: F.Column) -> F.Column:
+            return F.struct(F.lit(metric).alias("metric"),
+                            F.lit(column).cast("string").alias("column_name"),
+                            value.cast("long").alias("value"))
+
+        entries = [entry(f"rows_{name}", None, F.col("_rows")),
+                   entry(removed_metric, None, F.col("_rows") * sign)]
+        entries += [entry(f"nulls_{name}", c, known.get(c, F.col(c))) for c in columns]
         return wide.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
-    removed = [(removed_metric, (before_rows - F.count(F.lit(1))).alias(f"_{removed_metric}"))]
-    out = side(before, "before", []).unionByName(side(after, "after", removed))
-    return out.select(F.lit(table_name).alias("table_name"), "metric", "column_name", "value")
+    return (side(before, "before", 1, {}).unionByName(side(after, "after", -1, nulls_after))
+            .groupBy(F.lit(table_name).alias("table_name"), "metric", "column_name")
+            .agg(F.sum("value").alias("value")))
+
+
+def unfilled_amounts(orders: DataFrame) -> F.Column:
+    """Scalar column: rows whose amount stays null because their product has none.
+
+    The median fill reaches every other row, so no median is needed to count them.
+    """
+    missing = F.count_if(F.col("amount").isNull())
+    per_product = orders.groupBy("product").agg(
+        F.when(F.col("product").isNull() | (F.count("amount") == 0), missing)
+        .otherwise(0).alias("unfilled"))
+    return per_product.agg(F.coalesce(F.sum("unfilled"), F.lit(0))).scalar()
+
+
+def cleaning_report(typed_customers: DataFrame, clean_customers: DataFrame,
+                    typed_orders: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows and nulls before and after cleaning, for customers and orders.
+
+    ``orders`` may be cleaned ones or those without the median fill yet.
+    """
+    return _table_report("customers", typed_customers, clean_customers,
+                         "duplicates_removed", {}).unionByName(
+        _table_report("orders", typed_orders, orders, "unrecoverable_dropped",
+                      {"amount": unfilled_amounts(orders)}))
 
 
 # ---------------------------------------------------- rejected and unknown
@@ -159,31 +178,32 @@ def quarantine_rows(raw_orders: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- unmatched
 
+def _unmatched(orders: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Orders per value of ``key`` that ``known`` lacks; nulls form one row.
+
+    Orders are counted per value first, so the join sees each value once.
+    """
+    return (orders.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.count_if(F.col("status") == "completed").alias("completed_count"))
+            .join(known.toDF(key), key, "left_anti"))
+
+
 def unmatched_customers(orders: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """Customer ids on orders with no cleaned customer; null ids form one row."""
-    known = clean_customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    return (orders.join(known, "customer_id", "left_anti")
-            .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("order_count"),
-                 F.count_if(F.col("status") == "completed").alias("completed_count")))
+    return _unmatched(orders, "customer_id", clean_customers.select("customer_id"))
 
 
 def unmatched_product_names(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Product texts on orders that equal no catalog name; null forms one row."""
-    names = products.select(F.col("product_name").alias("product")).where(
-        F.col("product").isNotNull()).distinct()
-    return (orders.join(names, "product", "left_anti")
-            .groupBy("product")
-            .agg(F.count(F.lit(1)).alias("order_count"),
-                 F.count_if(F.col("status") == "completed").alias("completed_count")))
+    return _unmatched(orders, "product", products.select("product_name"))
 
 
 def unmatched_count(orders: DataFrame, right: DataFrame, left_key: str,
                     right_key: str) -> F.Column:
     """Scalar column: orders whose ``left_key`` equals no ``right_key`` value."""
-    keys = right.select(F.col(right_key).alias(left_key)).where(
-        F.col(left_key).isNotNull()).distinct()
-    return orders.join(keys, left_key, "left_anti").agg(F.count(F.lit(1))).scalar()
+    return _unmatched(orders, left_key, right.select(right_key)).agg(
+        F.coalesce(F.sum("order_count"), F.lit(0))).scalar()
 
 
 # ------------------------------------------------------------- duplicates
@@ -272,8 +292,7 @@ def landing_file_guard(manifest: DataFrame, customers: DataFrame, orders: DataFr
                        products: DataFrame) -> DataFrame:
     """Classify each announced landing file as missing, empty, no_rows or ok."""
     files = (manifest.groupBy("file_name")
-             .agg(F.max("dataset").alias("dataset"), F.max("byte_size").alias("byte_size"),
-                  F.count_if(F.col("byte_size").isNull()).alias("_unsized")))
+             .agg(F.max("dataset").alias("dataset"), F.max("byte_size").alias("byte_size")))
     delivered = (customers.select("source_file", F.lit("customers").alias("dataset"))
                  .unionByName(orders.select("source_file", F.lit("orders").alias("dataset")))
                  .unionByName(products.select("source_file",

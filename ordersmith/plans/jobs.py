@@ -8,7 +8,7 @@ same ``run_id`` skips steps it already committed, so a stop part way never
 loses or doubles output.
 
 Analysis: read the stored cleaned tables with their types and the raw
-catalog, build the order fact table, store the four reports and return the
+catalog, store the four reports and return the
 churn reference date with the unmatched-order audit counts.
 """
 
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.operators import reports
 from ordersmith.operators.cleaning import clean_customers, clean_orders
-from ordersmith.operators.enrich import full_data, order_products
-from ordersmith.operators.quality import cleaning_report_for, unmatched_count
+from ordersmith.operators.quality import cleaning_report, unmatched_count
 from ordersmith.plans.storage import committed, publish, read_current
 from ordersmith.schemas import (CLEAN_CUSTOMER_SCHEMA, CLEAN_ORDER_SCHEMA,
                                 RAW_CUSTOMER_SCHEMA, RAW_ORDER_SCHEMA, RAW_PRODUCT_SCHEMA)
@@ -69,9 +68,7 @@ def run_cleaning_job(spark: SparkSession, raw_dir: str, out_dir: str,
         return None
     stored_cust = read_current(spark, f"{out_dir}/customers_clean", CLEAN_CUSTOMER_SCHEMA)
     stored_ord = read_current(spark, f"{out_dir}/orders_clean", CLEAN_ORDER_SCHEMA)
-    return (cleaning_report_for("customers", typed_cust, stored_cust, "duplicates_removed")
-            .unionByName(cleaning_report_for("orders", typed_ord, stored_ord,
-                                             "unrecoverable_dropped")))
+    return cleaning_report(typed_cust, stored_cust, typed_ord, stored_ord)
 
 
 def read_cleaned(spark: SparkSession, processed_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -83,13 +80,14 @@ def read_cleaned(spark: SparkSession, processed_dir: str) -> tuple[DataFrame, Da
 def build_reports(customers: DataFrame, orders: DataFrame,
                   products: DataFrame) -> dict[str, DataFrame]:
     """The four stored reports over cleaned tables and the catalog."""
-    facts = full_data(orders, customers, products)
-    by_product = order_products(orders, products)
+    by_customer = reports.product_sales(orders, products, ("customer_id",))
     return {
-        "monthly_revenue": reports.monthly_revenue(by_product),
-        "top_customers": reports.top_customers(facts, orders),
-        "category_performance": reports.category_performance(by_product),
-        "regional_analysis": reports.regional_analysis(facts, customers),
+        "monthly_revenue": reports.monthly_revenue(
+            reports.product_sales(orders, products, ("order_year_month",))),
+        "top_customers": reports.top_customers(by_customer, orders, customers),
+        "category_performance": reports.category_performance(
+            reports.product_sales(orders, products)),
+        "regional_analysis": reports.regional_analysis(by_customer, customers),
     }
 
 

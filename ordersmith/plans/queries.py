@@ -17,12 +17,13 @@ from ordersmith.operators import approx, explore, history, quality, reports
 from ordersmith.operators.cleaning import (clean_customers, clean_orders,
                                            normalize_customer_values, parse_orders)
 from ordersmith.operators.enrich import full_data, order_products
+from ordersmith.operators.medians import exact_group_median
 from ordersmith.plans import jobs, upserts
 from ordersmith.plans.storage import read_current
 from ordersmith.schemas import (CLEAN_ORDER_SCHEMA, TOP_CUSTOMERS_SCHEMA,
                                 CATEGORY_PERFORMANCE_SCHEMA, MONTHLY_REVENUE_SCHEMA,
                                 REGIONAL_ANALYSIS_SCHEMA)
-from ordersmith.session import checkpointed, fresh_work_dir
+from ordersmith.session import fresh_work_dir
 from ordersmith.sources import files
 from ordersmith.sources.landing import (apply_null_tokens, landing_manifest, read_landing,
                                         typed_customers, typed_orders)
@@ -88,9 +89,18 @@ class Landing:
     def product_facts(self) -> DataFrame:
         return order_products(self.clean_orders, self.products)
 
+    @cached_property
+    def medians(self) -> DataFrame:
+        return exact_group_median(self.parsed_orders, "product", "amount")
+
+    def sales(self, *keys: str) -> DataFrame:
+        """Completed sales per keys and catalog row, missing amounts filled."""
+        return reports.product_sales(self.parsed_orders, self.products, keys, self.medians)
+
     @cached_property
     def top(self) -> DataFrame:
-        return reports.top_customers(self.facts, self.parsed_orders)
+        return reports.top_customers(self.sales("customer_id"), self.parsed_orders,
+                                     self.clean_customers)
 
 
 # ------------------------------------------------------------ typed scans
@@ -120,10 +130,7 @@ def clean_orders_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and nulls before and after cleaning, for customers and orders."""
     t = Landing(spark, base_dir)
-    return (quality.cleaning_report_for("customers", t.customers, t.clean_customers,
-                                        "duplicates_removed")
-            .unionByName(quality.cleaning_report_for("orders", t.orders, t.clean_orders,
-                                                     "unrecoverable_dropped")))
+    return quality.cleaning_report(t.customers, t.clean_customers, t.orders, t.parsed_orders)
 
 
 def cleaning_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +158,7 @@ def full_data_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed revenue per order month."""
-    return reports.monthly_revenue(Landing(spark, base_dir).product_facts)
+    return reports.monthly_revenue(Landing(spark, base_dir).sales("order_year_month"))
 
 
 def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,13 +168,13 @@ def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue, average order value and orders per category."""
-    return reports.category_performance(Landing(spark, base_dir).product_facts)
+    return reports.category_performance(Landing(spark, base_dir).sales())
 
 
 def regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers, orders and revenue per customer region."""
     t = Landing(spark, base_dir)
-    return reports.regional_analysis(t.facts, t.clean_customers)
+    return reports.regional_analysis(t.sales("customer_id"), t.clean_customers)
 
 
 def analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,40 +187,43 @@ def analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed spend for every buying customer."""
-    return reports.spend_report(Landing(spark, base_dir).facts)
+    t = Landing(spark, base_dir)
+    return reports.spend_report(t.sales("customer_id"), t.clean_customers)
 
 
 def churn_all_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn flag for every customer with a completed order."""
-    t = Landing(spark, base_dir)
-    return reports.churn_all_customers(t.facts, t.parsed_orders)
+    return reports.churn_all_customers(Landing(spark, base_dir).parsed_orders)
 
 
 def churned_customers_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buyers and churned buyers per region."""
     t = Landing(spark, base_dir)
-    return reports.churned_customers_by_region(t.facts, t.parsed_orders)
+    return reports.churned_customers_by_region(t.parsed_orders, t.clean_customers)
 
 
 def top_customers_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten spenders within each region."""
     t = Landing(spark, base_dir)
-    return reports.top_customers_by_region(t.facts, t.parsed_orders)
+    return reports.top_customers_by_region(t.sales("customer_id"), t.parsed_orders,
+                                           t.clean_customers)
 
 
 def monthly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed revenue and orders per month and category."""
-    return reports.monthly_revenue_by_category(Landing(spark, base_dir).product_facts)
+    return reports.monthly_revenue_by_category(Landing(spark, base_dir).sales("order_year_month"))
 
 
 def monthly_revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed revenue, orders and buyers per month and region."""
-    return reports.monthly_revenue_by_region(Landing(spark, base_dir).facts)
+    t = Landing(spark, base_dir)
+    return reports.monthly_revenue_by_region(t.sales("order_year_month", "customer_id"),
+                                             t.clean_customers)
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed revenue and orders per catalog product row."""
-    return reports.product_performance(Landing(spark, base_dir).product_facts)
+    return reports.product_performance(Landing(spark, base_dir).sales())
 
 
 def status_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,18 +256,10 @@ def sort_top_customers(spark: SparkSession, base_dir: str, sort_column: str = "t
 
 
 def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Headline dashboard figures.
-
-    Monthly revenue and the top customers both start from the cleaned
-    orders, so those are stored once in the checkpoint folder (cutting the
-    lineage) instead of being cleaned twice.
-    """
+    """Headline dashboard figures."""
     t = Landing(spark, base_dir)
-    cleaned = checkpointed(t.clean_orders)
-    facts = full_data(cleaned, t.clean_customers, t.products)
-    top = reports.top_customers(facts, t.parsed_orders)
-    monthly = reports.monthly_revenue_exact(order_products(cleaned, t.products))
-    return explore.dashboard_kpis(monthly, top)
+    monthly = reports.monthly_revenue_exact(t.sales("order_year_month"))
+    return explore.dashboard_kpis(monthly, t.top)
 
 
 # ----------------------------------------------------------------- audits
@@ -426,7 +428,7 @@ def approx_region_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct buying customers per order month."""
-    return approx.approx_monthly_active_customers(Landing(spark, base_dir).facts)
+    return approx.approx_monthly_active_customers(Landing(spark, base_dir).parsed_orders)
 
 
 def approx_product_medians(spark: SparkSession, base_dir: str) -> DataFrame:
