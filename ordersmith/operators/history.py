@@ -3,9 +3,11 @@ versioned customer history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersmith.operators.cleaning import latest_per_key
+
 #: Days after the order day beyond which a row counts as late.
 LATE_AFTER_DAYS = 2
 
@@ -46,6 +48,18 @@ def order_redelivery_dedup(raw_orders: DataFrame) -> DataFrame:
                     F.col("_first.received_at").alias("received_at"), "copies"))
 
 
+def order_delivery_order() -> list[Column]:
+    """Latest delivery first; ties to the greater file, then to the greater values."""
+    return [F.desc("received_at"), F.desc("source_file")] + [
+        F.desc_nulls_last(c) for c in ("customer_id", "product", "amount", "order_date", "status")]
+
+
+def current_orders(orders: DataFrame) -> DataFrame:
+    """The latest delivered row of each order id; rows without one are left out."""
+    return latest_per_key(orders.where(F.col("order_id").isNotNull()), "order_id",
+                          order_delivery_order())
+
+
 def customer_history(customer_values: DataFrame) -> DataFrame:
     """Versions of each customer's cleaned attributes with validity intervals.
 

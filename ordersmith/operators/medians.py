@@ -72,6 +72,18 @@ def exact_group_median(df: DataFrame, key: str, value: str, scale: int = 3,
                        median.alias("median"))
 
 
+def stored_medians(df: DataFrame, key: str, value: str) -> tuple[DataFrame, bool]:
+    """Stored medians (``key``, ``median``) and whether they are small.
+
+    Small ones are marked to be sent to all tasks.
+    """
+    medians = checkpointed(exact_group_median(df, key, value).select(
+        key, F.col("median").cast(df.schema[value].dataType).alias("median")))
+    size = medians.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 24)).first()[0] or 0
+    small = size <= BROADCAST_BYTES
+    return (F.broadcast(medians) if small else medians), small
+
+
 def fill_with_group_median(df: DataFrame, key: str = "product",
                            value: str = "amount") -> DataFrame:
     """Fill null ``value`` with the exact median of its ``key`` group.
@@ -79,18 +91,17 @@ def fill_with_group_median(df: DataFrame, key: str = "product",
     The median is taken over all rows of ``df`` (any status or date).  A row
     whose key is null, or whose group has no value, keeps a null.
 
-    The medians, one row per key, are stored first.  If they are small, they go to
-    all tasks and no row of ``df`` is shuffled; else only rows without a value are.
+    If the stored medians are small, no row of ``df`` is shuffled; else only rows
+    without a value are.
     """
-    medians = checkpointed(exact_group_median(df, key, value).select(
-        key, F.col("median").cast(df.schema[value].dataType).alias("_median")))
-    size = medians.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 24)).first()[0] or 0
+    medians, small = stored_medians(df, key, value)
+    medians = medians.withColumnRenamed("median", "_median")
 
     def filled(rows: DataFrame, found: DataFrame) -> DataFrame:
         return (rows.join(found, key, "left")
                 .withColumn(value, F.coalesce(value, "_median")).select(*df.columns))
 
-    if size <= BROADCAST_BYTES:
-        return filled(df, F.broadcast(medians))
+    if small:
+        return filled(df, medians)
     return df.where(F.col(value).isNotNull()).unionByName(
         filled(df.where(F.col(value).isNull()), medians))

@@ -199,6 +199,52 @@ def unmatched_product_names(orders: DataFrame, products: DataFrame) -> DataFrame
     return _unmatched(orders, "product", products.select("product_name"))
 
 
+def text_repairs(orders: DataFrame, column: str, known: DataFrame, sales: DataFrame) -> DataFrame:
+    """Unmatched texts that differ from known ones only in case or outer white space.
+
+    ``known`` has one column of known texts; ``sales`` has ``column`` and ``revenue``
+    of completed orders.  A text is suggested only where no other one fits.
+    """
+    known = known.toDF("text").where(F.col("text").isNotNull()).distinct()
+    fitting = known.groupBy(F.lower(strip_space("text")).alias("plain")).agg(
+        F.count("*").alias("candidates"), F.min("text").alias("text"))
+    revenue = sales.groupBy(column).agg(F.sum("revenue").alias("revenue"))
+    return (_unmatched(orders, column, known).withColumn("plain", F.lower(strip_space(column)))
+            .join(fitting, "plain").join(revenue, column, "left")
+            .select(F.lit(column).alias("column_name"), F.col(column).alias("raw_value"),
+                    F.when(F.col("candidates") == 1, F.col("text")).alias("suggestion"),
+                    "candidates", "order_count",
+                    F.coalesce("revenue", F.lit(0)).cast("double").alias("completed_amount")))
+
+
+def amount_outliers(orders: DataFrame, medians: DataFrame, factor: int = 10) -> DataFrame:
+    """Orders with more than ``factor`` times the median amount of their product."""
+    median = F.col("median")
+    return (orders.join(medians, "product")
+            .where((median > 0) & (F.col("amount") > median * factor))
+            .select("order_id", "customer_id", "product", "amount", median.alias("median_amount"),
+                    (F.col("amount").cast("double") / median.cast("double")).alias("times_median"),
+                    "order_date", "status", "order_year_month", "source_file", "received_at"))
+
+
+def delivery_reconciliation(declared: DataFrame, announced: DataFrame,
+                            *delivered: DataFrame) -> DataFrame:
+    """Per file, the rows that its sender counted last and those that arrived.
+
+    All tables are combined in one pass, so no count is joined to another.
+    """
+    latest = F.when(F.col("row_count").isNotNull(), F.struct("declared_at", "row_count"))
+    rows = declared.select("file_name", latest.alias("declared"), F.lit(0).alias("n"))
+    for table, name, n in [(announced, "file_name", 0), *[(t, "source_file", 1) for t in delivered]]:
+        rows = rows.unionByName(table.select(F.col(name).alias("file_name"), F.lit(n).alias("n")),
+                                allowMissingColumns=True)
+    expected, got = F.col("declared_rows"), F.col("received_rows")
+    return (rows.groupBy("file_name").agg(F.max("declared").getField("row_count").alias("declared_rows"),
+                                          F.sum("n").alias("received_rows"))
+            .withColumn("outcome", F.when(expected.isNull(), "undeclared").when(got < expected, "short")
+                        .when(got > expected, "over").otherwise("complete")))
+
+
 def unmatched_count(orders: DataFrame, right: DataFrame, left_key: str,
                     right_key: str) -> F.Column:
     """Scalar column: orders whose ``left_key`` equals no ``right_key`` value."""

@@ -35,14 +35,13 @@ def churn_flag(last_order_date: str, ref: Column, days: int = CHURN_DAYS) -> Col
     return F.coalesce(F.col(last_order_date) < F.date_sub(ref, days), F.lit(False))
 
 
-def product_sales(orders: DataFrame, products: DataFrame, keys: tuple[str, ...] = (),
-                  medians: DataFrame | None = None) -> DataFrame:
-    """Completed orders per ``keys`` and catalog row of their product.
+def completed_sales(orders: DataFrame, keys: tuple[str, ...] = (),
+                    medians: DataFrame | None = None) -> DataFrame:
+    """Completed orders per ``keys`` and ``product``.
 
     Adds ``revenue`` (null without amounts), ``amounts`` and ``orders`` (numbers of
     amounts and order ids) and ``last_order_date``.  ``medians`` (``product``,
-    ``median``) fill missing amounts; leave them out for cleaned orders.  A product
-    name with several catalog rows counts once for each; one with none keeps a row.
+    ``median``) fill missing amounts; leave them out for cleaned orders.
     """
     sales = completed(orders).groupBy(*keys, "product").agg(
         F.sum("amount").alias("revenue"), F.count("amount").alias("amounts"),
@@ -55,7 +54,18 @@ def product_sales(orders: DataFrame, products: DataFrame, keys: tuple[str, ...]
                  .withColumn("revenue", F.when(fill, filled.cast(TOTAL_TYPE))
                              .otherwise(F.col("revenue")))
                  .withColumn("amounts", F.col("amounts") + F.when(fill, F.col("missing")).otherwise(0)))
+    return sales.drop("missing", "median")
+
+
+def product_sales(orders: DataFrame, products: DataFrame, keys: tuple[str, ...] = (),
+                  medians: DataFrame | None = None) -> DataFrame:
+    """:func:`completed_sales` per ``keys`` and catalog row of the product.
+
+    A product name with several catalog rows counts once for each; one with none
+    keeps a row.
+    """
     listed = products.select("product_id", "product_name", "category")
+    sales = completed_sales(orders, keys, medians)
     return sales.join(listed, F.col("product") == F.col("product_name"), "left").select(
         *keys, *listed.columns, "revenue", "amounts", "orders", "last_order_date")
 

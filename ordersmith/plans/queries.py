@@ -13,11 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.operators import approx, explore, history, quality, reports
+from ordersmith.operators import approx, explore, history, quality, reports, trends
 from ordersmith.operators.cleaning import (clean_customers, clean_orders,
                                            normalize_customer_values, parse_orders)
 from ordersmith.operators.enrich import full_data, order_products
-from ordersmith.operators.medians import exact_group_median
+from ordersmith.operators.medians import exact_group_median, stored_medians
 from ordersmith.plans import jobs, upserts
 from ordersmith.plans.storage import read_current
 from ordersmith.schemas import (CLEAN_ORDER_SCHEMA, TOP_CUSTOMERS_SCHEMA,
@@ -347,6 +347,54 @@ def quarantine_bad_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_current(spark, f"{out}/quarantine")
 
 
+def amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders far above the median amount of their product."""
+    orders = Landing(spark, base_dir).parsed_orders
+    return quality.amount_outliers(orders, stored_medians(orders, "product", "amount")[0])
+
+
+def delivery_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that arrived per file against the sender's own count."""
+    names = ("sender_counts", "landing_files", "customer_rows", "order_rows", "product_rows")
+    return quality.delivery_reconciliation(*[read_landing(spark, base_dir, n) for n in names])
+
+
+def unmatched_text_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known products and customers that unmatched order texts probably mean."""
+    t = Landing(spark, base_dir)
+    known = {"product": t.products.select("product_name"),
+             "customer_id": t.clean_customers.select("customer_id")}
+    products, customers = [quality.text_repairs(
+        t.parsed_orders, column, texts, reports.completed_sales(
+            t.parsed_orders, tuple({column} - {"product"}), t.medians))
+        for column, texts in known.items()]
+    return products.unionByName(customers)
+
+
+# ------------------------------------------------------------------ trends
+
+def churn_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, customers churned, newly lost and returned."""
+    return trends.churn_trend(Landing(spark, base_dir).parsed_orders)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of first purchase, who buys again in later months."""
+    t = Landing(spark, base_dir)
+    return trends.customer_retention(t.parsed_orders, t.medians)
+
+
+def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, how much reported revenue counts an order again."""
+    t = Landing(spark, base_dir)
+    return trends.revenue_reconciliation(t.parsed_orders, t.products, t.medians)
+
+
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, revenue as known at its close and as known now."""
+    return trends.revenue_restatement(Landing(spark, base_dir).parsed_orders)
+
+
 # --------------------------------------------------------- stored outputs
 
 def report_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -406,8 +454,8 @@ def customer_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     first merge and resuming; return the stored table."""
     t = Landing(spark, base_dir)
     table = fresh_work_dir(spark, "customer_upsert") + "/customers"
-    upserts.customer_upsert_run(spark, t.customers, t.manifest, table, stop_after=1)
-    return upserts.customer_upsert_run(spark, t.customers, t.manifest, table)
+    upserts.customer_upsert_run(spark, t.raw_customers, t.manifest, table, stop_after=1)
+    return upserts.customer_upsert_run(spark, t.raw_customers, t.manifest, table)
 
 
 def order_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,8 +463,8 @@ def order_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     after the first merge and resuming; return the stored table."""
     t = Landing(spark, base_dir)
     table = fresh_work_dir(spark, "order_status_upsert") + "/orders"
-    upserts.order_status_upsert_run(spark, t.parsed_orders, t.manifest, table, stop_after=1)
-    return upserts.order_status_upsert_run(spark, t.parsed_orders, t.manifest, table)
+    upserts.order_status_upsert_run(spark, t.raw_orders, t.manifest, table, stop_after=1)
+    return upserts.order_status_upsert_run(spark, t.raw_orders, t.manifest, table)
 
 
 # ------------------------------------------------------------ approximate

@@ -438,8 +438,8 @@ ORDER_STATUS_UPSERT_SQL = f"""WITH {PARSED_ORDERS_CTE}
 SELECT order_id, customer_id, product, amount, order_date, status, source_file, received_at,
        order_year_month
 FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC,
-             source_file DESC, customer_id NULLS FIRST, product NULLS FIRST, amount NULLS FIRST,
-             order_date NULLS FIRST, status NULLS FIRST) AS rn
+             source_file DESC, customer_id DESC NULLS LAST, product DESC NULLS LAST,
+             amount DESC NULLS LAST, order_date DESC NULLS LAST, status DESC NULLS LAST) AS rn
       FROM parsed_orders_m WHERE order_id IS NOT NULL) WHERE rn = 1"""
 
 STREAM_CLEAN_ORDERS_SQL = f"""WITH {PARSED_ORDERS_CTE} SELECT * FROM parsed_orders_m"""

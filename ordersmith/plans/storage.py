@@ -15,23 +15,28 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 COMMIT_SCHEMA = StructType([
     StructField("version", StringType()), StructField("committed_at_ns", LongType()),
     StructField("fmt", StringType()), StructField("run_id", StringType()),
+    StructField("adds", BooleanType()),
 ])
 
 
 def publish(df: DataFrame, table_dir: str, fmt: str = "parquet", run_id: str = "",
-            options: dict[str, str] | None = None, single_file: bool = False) -> str:
-    """Write ``df`` as a new version of ``table_dir`` and commit it."""
+            options: dict[str, str] | None = None, single_file: bool = False,
+            adds: bool = False) -> str:
+    """Write ``df`` as a new version of ``table_dir`` and commit it.
+
+    With ``adds`` its rows add to those of the versions before (:func:`current_parts`).
+    """
     spark = df.sparkSession
     version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").format(fmt).options(**(options or {})).save(
         f"{table_dir}/{version}")
-    record = spark.createDataFrame([(version, time.time_ns(), fmt, run_id)], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, time.time_ns(), fmt, run_id, adds)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{table_dir}/commits")
     return f"{table_dir}/{version}"
 
@@ -56,6 +61,13 @@ def current_version(spark: SparkSession, table_dir: str) -> tuple[str, str] | No
     return f"{table_dir}/{row['v']['version']}", row["v"]["fmt"]
 
 
+def current_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the latest full version and of all that were added to it since."""
+    log = committed(spark, table_dir).orderBy("committed_at_ns").collect()
+    full = [i for i, record in enumerate(log) if not record["adds"]]
+    return [f"{table_dir}/{record['version']}" for record in log[max(full, default=0):]]
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: StructType | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
     """Read the latest committed version of ``table_dir``."""

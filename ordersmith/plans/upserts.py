@@ -6,23 +6,29 @@ preference is a total order, so the merge is idempotent and the final table
 does not depend on how files are grouped: merging a file twice, late, or
 together with others gives the same table as merging it once in order.
 
-Each merge is stored as a new committed version of the table, and the commit
-record names the files it merged; a restarted run reads that record and goes
-on with the next file, so a stop never loses or repeats a merge.
+A merge reads only the new files and stores only their winning rows, as a committed
+addition to the table.  Readers pick the winner per key from all additions, and every
+so many merges these are compacted.  The commit record names the files it merged; a
+restarted run reads that record and goes on with the next file, so a stop never loses
+or repeats a merge.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.operators.cleaning import (CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS,
-                                           customer_version_order, latest_per_key,
-                                           normalize_customer_values)
 from ordersmith.functions.emails import is_valid_email
-from ordersmith.plans.storage import committed, publish, read_current
+from ordersmith.operators.cleaning import (CLEAN_CUSTOMER_COLUMNS, customer_version_order,
+                                           latest_per_key, normalize_customer_values, parse_orders)
+from ordersmith.operators.history import current_orders
+from ordersmith.plans.storage import committed, current_parts, publish
+from ordersmith.sources.landing import typed_customers, typed_orders
+
+#: Additions to a table after which they are merged into one version.
+COMPACT_AFTER = 32
 
 
 def landed_files(manifest: DataFrame, rows: DataFrame) -> list[str]:
@@ -47,75 +53,51 @@ def merged_files(spark: SparkSession, table_dir: str) -> set[str]:
 
 
 def merge_files(spark: SparkSession, table_dir: str, files: Sequence[str],
-                rows_of: Callable[[Sequence[str]], DataFrame],
-                merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                batch_size: int = 1, stop_after: int | None = None) -> int:
-    """Merge ``files`` into ``table_dir`` in order, skipping merged ones.
-
-    ``rows_of(files)`` gives the cleaned rows of some files; ``merge(current,
-    new)`` the merged table.  Returns the number of merges done in this call;
-    ``stop_after`` ends the call after that many merges (a controlled stop).
+                winners: Callable[[DataFrame], DataFrame], cleaned: Callable[[Sequence[str]], DataFrame],
+                batch_size: int = 1, stop_after: int | None = None) -> DataFrame:
+    """Merge ``files`` into ``table_dir`` in order, skipping merged ones; return the table.
+
+    ``cleaned(files)`` gives the cleaned rows of some files; ``winners`` keeps the
+    winning row per key.  ``stop_after`` ends the call after that many merges.
     """
     done = merged_files(spark, table_dir)
     pending = [f for f in files if f not in done]
-    merges = 0
-    for start in range(0, len(pending), batch_size):
-        if stop_after is not None and merges >= stop_after:
-            break
-        batch = pending[start:start + batch_size]
-        try:
-            current = read_current(spark, table_dir)
-        except FileNotFoundError:
-            current = None
-        merged = merge(current, rows_of(batch))
-        publish(merged, table_dir, "parquet", run_id="\n".join(batch))
-        merges += 1
-    return merges
-
-
-def _keep_best(current: DataFrame | None, new: DataFrame, key: str,
-               order: list[Column], columns: Sequence[str]) -> DataFrame:
-    both = new.select(*columns) if current is None else \
-        current.select(*columns).unionByName(new.select(*columns))
-    return latest_per_key(both, key, order).select(*columns)
+    batches = [pending[i:i + batch_size] for i in range(0, len(pending), batch_size)]
 
+    def table() -> DataFrame:
+        return winners(spark.read.parquet(*current_parts(spark, table_dir)))
 
-def merge_customers(current: DataFrame | None, new_values: DataFrame) -> DataFrame:
-    """Keep per customer id the version the cleaning rules prefer."""
-    flagged = new_values.withColumn("is_valid_email", is_valid_email("email"))
-    return _keep_best(current, flagged, "customer_id", customer_version_order(),
-                      CLEAN_CUSTOMER_COLUMNS)
+    for batch in batches[:stop_after]:
+        publish(winners(cleaned(batch)), table_dir, run_id="\n".join(batch), adds=True)
+        if len(current_parts(spark, table_dir)) > COMPACT_AFTER:
+            publish(table(), table_dir)
+    return table()
 
 
-def order_delivery_order() -> list[Column]:
-    """Latest delivery first; ties to the greater file, then a total order."""
-    return [F.desc("received_at"), F.desc("source_file")] + [
-        F.asc_nulls_first(c) for c in ("customer_id", "product", "amount", "order_date",
-                                        "status")]
+def customer_winners(rows: DataFrame) -> DataFrame:
+    """Per customer id the version that the cleaning rules prefer."""
+    return latest_per_key(rows, "customer_id", customer_version_order()).select(
+        *CLEAN_CUSTOMER_COLUMNS)
 
 
-def merge_orders(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Keep per order id the latest delivered row."""
-    rows = new_rows.where(F.col("order_id").isNotNull())
-    return _keep_best(current, rows, "order_id", order_delivery_order(), CLEAN_ORDER_COLUMNS)
-
-
-def customer_upsert_run(spark: SparkSession, typed_customers: DataFrame, manifest: DataFrame,
+def customer_upsert_run(spark: SparkSession, raw_customers: DataFrame, manifest: DataFrame,
                         table_dir: str, batch_size: int = 1,
                         stop_after: int | None = None) -> DataFrame:
     """Merge every landed customer file into the stored customer table."""
-    values = normalize_customer_values(typed_customers)
-    merge_files(spark, table_dir, landed_files(manifest, values),
-                lambda fs: values.where(F.col("source_file").isin(*fs)),
-                merge_customers, batch_size, stop_after)
-    return read_current(spark, table_dir)
+    def cleaned(files: Sequence[str]) -> DataFrame:
+        rows = typed_customers(raw_customers.where(F.col("source_file").isin(*files)))
+        return normalize_customer_values(rows).withColumn("is_valid_email", is_valid_email("email"))
 
+    return merge_files(spark, table_dir, landed_files(manifest, raw_customers), customer_winners,
+                       cleaned, batch_size, stop_after)
 
-def order_status_upsert_run(spark: SparkSession, parsed_orders: DataFrame, manifest: DataFrame,
+
+def order_status_upsert_run(spark: SparkSession, raw_orders: DataFrame, manifest: DataFrame,
                             table_dir: str, batch_size: int = 1,
                             stop_after: int | None = None) -> DataFrame:
-    """Merge every landed order file into the stored current-order table."""
-    merge_files(spark, table_dir, landed_files(manifest, parsed_orders),
-                lambda fs: parsed_orders.where(F.col("source_file").isin(*fs)),
-                merge_orders, batch_size, stop_after)
-    return read_current(spark, table_dir)
+    """Merge every landed order file into the stored table with one row per order id."""
+    def cleaned(files: Sequence[str]) -> DataFrame:
+        return parse_orders(typed_orders(raw_orders.where(F.col("source_file").isin(*files))))
+
+    return merge_files(spark, table_dir, landed_files(manifest, raw_orders), current_orders,
+                       cleaned, batch_size, stop_after)

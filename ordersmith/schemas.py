@@ -30,6 +30,9 @@ RAW_PRODUCT_SCHEMA = _struct(
 LANDING_FILES_SCHEMA = _struct(
     ("file_name", S), ("dataset", S), ("landed_at", TS), ("byte_size", LongType()))
 
+SENDER_COUNTS_SCHEMA = _struct(
+    ("file_name", S), ("row_count", LongType()), ("declared_at", TS))
+
 #: Typed order scan: null tokens removed and amount read as a decimal.
 TYPED_ORDER_SCHEMA = _struct(
     ("order_id", S), ("customer_id", S), ("product", S), ("amount", AMOUNT_TYPE),

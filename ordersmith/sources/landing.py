@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 from ordersmith.functions.money import parse_amount
 from ordersmith.functions.text import NULL_TOKENS, null_tokens_to_null
 from ordersmith.schemas import (LANDING_FILES_SCHEMA, RAW_CUSTOMER_SCHEMA,
-                                RAW_ORDER_SCHEMA, RAW_PRODUCT_SCHEMA)
+                                RAW_ORDER_SCHEMA, RAW_PRODUCT_SCHEMA, SENDER_COUNTS_SCHEMA)
 
 #: Landing table name -> declared schema.
 LANDING_SCHEMAS = {
@@ -22,6 +22,7 @@ LANDING_SCHEMAS = {
     "order_rows": RAW_ORDER_SCHEMA,
     "product_rows": RAW_PRODUCT_SCHEMA,
     "landing_files": LANDING_FILES_SCHEMA,
+    "sender_counts": SENDER_COUNTS_SCHEMA,
 }
 
 
