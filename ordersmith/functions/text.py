@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: Texts that sending systems use to mean "no value".  A field exactly equal to
 #: one of these (no trimming, case-sensitive) is read as null.  This is the
-#: default null-token list of the pandas CSV reader, which the original
+#: default null-token list of the pandas CSV reader, which the
 #: landing files were written for.
 NULL_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",

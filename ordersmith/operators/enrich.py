@@ -3,7 +3,7 @@
 Both matches are left joins, so every cleaned order survives.  Customer ids
 match by SQL equality (a null id never matches).  Products match by exact
 product name; a name listed on several catalog rows gives one output row per
-catalog row, as in the original reports.
+catalog row.
 
 Join planning is left to Spark: with adaptive execution on, a side that turns
 out small at run time is broadcast, and a large side is sort-merge joined

@@ -41,12 +41,12 @@ def test_email_normalisation(spark):
 
 
 def test_order_date_formats(spark):
-    got = one_column(spark, ["2024-05-15", "15/05/2024", "05-15-2024", "not-a-date", None,
+    got = one_column(spark, ["2022-11-28", "28/11/2022", "11-28-2022", "next week", None,
                              "1/6/2023", "01-06-2023", "15-05-2024", "31/02/2024",
                              " 2024-03-05", "2024-03-05 10:15:00", "2023/07/14"],
                      parse_order_date)
     d = dt.date
-    assert got == [d(2024, 5, 15)] * 3 + [None, None, d(2023, 6, 1), d(2023, 1, 6)] + [None] * 5
+    assert got == [d(2022, 11, 28)] * 3 + [None, None, d(2023, 6, 1), d(2023, 1, 6)] + [None] * 5
 
 
 def test_signup_date_is_iso_only(spark):
@@ -56,10 +56,10 @@ def test_signup_date_is_iso_only(spark):
 
 
 def test_status_rules(spark):
-    got = one_column(spark, ["done", "COMPLETED", "canceled", "pending", None, "Completed",
+    got = one_column(spark, ["Completed", "done", "refund", "cancel", None, "COMPLETED",
                              "Done", " done ", "   ", "pending\t", "on hold", "Refunded"],
                      normalize_status)
-    assert got == ["completed", "completed", "cancelled", "pending", "pending", "completed",
+    assert got == ["completed", "completed", "refunded", "cancelled", "pending", "completed",
                    "Done", "completed", "", "pending", "on hold", "refunded"]
 
 
