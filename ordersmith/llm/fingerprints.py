@@ -1,16 +1,14 @@
 """SimHash fingerprints of documents, and a search for all that are nearly equal.
 
 Terms are runs of five words.  Each term's 128-bit hash votes on every bit with the
-length of its middle word as weight, and a bit is set if its votes win.  Near texts
-differ in few bits.  To find them, fingerprints are cut into blocks: two that differ
-in at most r bits agree in all but r blocks, so that every way to leave out r blocks
-gives a table in which they meet.
+length of its middle word as weight, and a bit is set if its votes win.  Texts that
+share four fifths of their terms differ in about 18 of the 128 bits.  No table of equal
+blocks is both selective and complete at such distances, so the search compares every
+query with every known fingerprint, which takes a few processor steps a pair.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,11 @@ from ordersmith.session import checkpointed
 TERM_WORDS = 5
 #: Two counters of 32 bits share a number, so one sum serves two bits.
 PAIR = 0x0000000100000001
-RADIUS = 3
-BLOCKS = 5
+#: Holds 99 of 100 pairs of texts that share 80 to 84 % of their terms; unrelated texts
+#: differ in about 64 bits.
+RADIUS = 28
+#: Pairs that one task compares, at most: well under a minute.
+TASK_PAIRS = 5_000_000_000
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
@@ -81,33 +82,34 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(F.greatest(angle, F.lit(0.0)))
 
 
-def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS,
-                      blocks: int = BLOCKS) -> DataFrame:
+def _compared(queries: DataFrame, known: DataFrame, radius: int) -> DataFrame:
+    """``a``, ``b`` within ``radius`` bits, and the number of known rows with ``b``."""
+    def numbers(rows: DataFrame, name: str) -> DataFrame:
+        halves = [F.shiftleft(_bits(F.col(name), at), 32).bitwiseOR(_bits(F.col(name), at + 1))
+                  .alias(f"{name}{at}") for at in (0, 2)]
+        return rows.select("*", *halves)
+
+    a = checkpointed(numbers(queries.select(F.col("fingerprint").alias("a")).distinct(), "a"))
+    b = checkpointed(known.groupBy(F.col("fingerprint").alias("b")).agg(F.count("*").alias("copies")))
+    # The rows are few and small, but each is compared with all queries.
+    tasks = max(a.sparkSession.sparkContext.defaultParallelism, a.count() * b.count() // TASK_PAIRS)
+    bits = sum(F.bit_count(F.col(f"a{at}").bitwiseXOR(F.col(f"b{at}"))) for at in (0, 2))
+    return numbers(b.repartition(tasks, "b"), "b").join(
+        bounded(a), (F.col("a") == F.col("b")) | (bits <= radius)).select("a", "b", "copies")
+
+
+def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs ``a``, ``b`` of a query's and a known fingerprint within ``radius`` bits.
 
-    Works on distinct fingerprints, so copies cost nothing.  Each pair comes from the
-    first table in which it meets.
+    Works on distinct fingerprints; those of texts without words are left out.
+    """
+    return _compared(queries, known, radius).where("b <> ''").select("a", "b")
+
+
+def near_counts(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``fingerprint`` of every query and ``n``, the known rows within ``radius`` bits.
+
+    Copies count one by one.  Texts without words are near each other only.
     """
-    width = -(-32 // blocks)
-    tables = list(combinations(range(blocks), blocks - radius))
-
-    def block(i: int) -> Column:
-        return F.substring("fingerprint", i * width + 1, width)
-
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.where("fingerprint <> ''").select("fingerprint").distinct()
-        return rows.select(F.col("fingerprint").alias(name), F.posexplode(F.array(*[
-            F.xxhash64(*[block(i) for i in kept]) for kept in tables])).alias("table", "key"))
-
-    def same(i: int) -> Column:
-        return F.substring("a", i * width + 1, width) == F.substring("b", i * width + 1, width)
-
-    first = F.lit(len(tables))
-    for number, kept in reversed(list(enumerate(tables))):
-        met = F.lit(True)
-        for i in kept:
-            met = met & same(i)
-        first = F.when(met, number).otherwise(first)
-    pairs = keyed(known, "b").join(bounded(checkpointed(keyed(queries, "a"))), ["table", "key"])
-    return pairs.where((distance(F.col("a"), F.col("b")) <= radius) & (first == F.col("table"))
-                       ).select("a", "b")
+    return _compared(queries, known, radius).groupBy(F.col("a").alias("fingerprint")).agg(
+        F.sum("copies").alias("n"))

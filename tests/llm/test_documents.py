@@ -138,12 +138,28 @@ def test_fingerprints_and_search(spark):
     # Neighbours at known distances.
     some |= {f"{int(f, 16) ^ bits:032x}" for f in list(some)[:20] for bits in (1, 5 << 60, 7 << 100, 15 << 30)}
     known = spark.createDataFrame([(f,) for f in some], "fingerprint string")
-    pairs = fingerprints.near_fingerprints(known, known).collect()
+    pairs = fingerprints.near_fingerprints(known, known, 3).collect()
     assert len(pairs) == len(set(pairs))
     assert {tuple(p) for p in pairs} == {
         (a, b) for a in some for b in some if (int(a, 16) ^ int(b, 16)).bit_count() <= 3}
 
 
+def test_near_texts_and_copies_are_counted(spark):
+    rng = random.Random(11)
+    rows = [(-1, ""), (-2, " ")]
+    for i in range(40):
+        words = rng.choices(WORDS, k=200)
+        near = list(words)
+        for k in (30, 80, 130, 180):  # 20 of 196 terms change: a similarity of 0.81
+            near[k] = "other"
+        rows += [(3 * i, " ".join(words)), (3 * i + 1, " ".join(words)), (3 * i + 2, " ".join(near))]
+    found = fingerprints.fingerprints(spark.createDataFrame(rows, "row long, text string"), "row")
+    of = {r.row: r.fingerprint for r in found.collect()}
+    got = {r.fingerprint: r.n for r in fingerprints.near_counts(found.where("row % 3 = 0 or row < 0"), found).collect()}
+    counts = [got[of[3 * i]] for i in range(40)]
+    assert got[""] == 2 and set(counts) <= {2, 3} and counts.count(3) >= 38
+
+
 @pytest.mark.parametrize("scores, label", [(quality.quality_scores, "quality"),
                                            (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, scores, label):
