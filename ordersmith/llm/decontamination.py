@@ -47,16 +47,16 @@ def _words(text: Column) -> Column:
     return F.split(text, r"[^\p{L}\p{N}]+")
 
 
-def _starts(words: str, step: int = 1) -> Column:
+def _starts(words: str) -> Column:
     """Where windows start; a text shorter than a window gives one that matches nothing."""
-    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - WINDOW_WORDS + 1), F.lit(step))
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - WINDOW_WORDS + 1))
 
 
-def window_hashes(texts: DataFrame, key: str, step: int = 1) -> DataFrame:
-    """``key`` and hash of every ``step``-th window of eight template words."""
+def window_hashes(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` and hash of every window of eight template words."""
     words = texts.select(key, _words(_template(_plain(F.col("text")))).alias("w"))
     return words.select(key, F.explode(F.transform(
-        _starts("w", step), lambda i: F.xxhash64(F.slice("w", i, WINDOW_WORDS)))).alias("hash"))
+        _starts("w"), lambda i: F.xxhash64(F.slice("w", i, WINDOW_WORDS)))).alias("hash"))
 
 
 def slotted_windows(texts: DataFrame, key: str) -> DataFrame:
@@ -79,11 +79,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = checkpointed(slotted_windows(benchmark.where("item_id is not null"), "item_id").where(
         F.size(F.filter("template", lambda x: x.isin(NUMBER, NAME, UNIT))) <= WINDOW_SLOTS))
-    # Every window of an item is known, so a document that holds a whole item is
-    # found by every fourth of its own; by more if an item has fewer than four.
-    fewest = items.groupBy("item_id").count().agg(F.min("count")).first()[0]
+    # Few windows are the benchmark's, so this join comes before any shuffle.
     hashes = checkpointed(items.select("hash").distinct())
-    hits = (window_hashes(docs.where("doc_id is not null"), "doc_id", min(4, fewest or 1))
+    hits = (window_hashes(docs.where("doc_id is not null"), "doc_id")
             .join(bounded(hashes), "hash", "left_semi"))
     suspects = checkpointed(hits.select("doc_id").distinct())
 

@@ -128,6 +128,20 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [3, 4]
 
 
+def leaked(spark, texts, items):
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    found = decontamination.leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_leaks_are_found_at_every_position(spark):
+    item = "we all saw how they Ann Bob Cid Dan Eve Fay Gus went home by the sea"
+    short = "so the old man took his red boat out to sea again"
+    quote = " ".join(short.split()[:10])
+    texts = ["and " * k + text + " and so on" for text in (item, quote) for k in range(4)]
+    assert leaked(spark, texts, [item, short]) == [(k, k // 4) for k in range(8)]
+
+
 def test_fingerprints_and_search(spark):
     rows = documents(count=40)
     texts = spark.createDataFrame([(k, t) for k, (_, t, _) in enumerate(rows)], "row long, text string")
