@@ -5,7 +5,8 @@ a number is replaced by a placeholder of its type.  Windows of eight template
 words of the benchmark are hash-joined with those of all documents.  For each
 document and item that share a window, the words behind the placeholders are then
 compared: a re-parameterised question replaces each value of the item by the same
-value throughout.
+value throughout.  A document may hold an item several times with other values, so
+each occurrence is judged by itself.
 """
 
 from __future__ import annotations
@@ -60,15 +61,28 @@ def window_hashes(texts: DataFrame, key: str) -> DataFrame:
 
 
 def slotted_windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, position, hash, template words and original words of every window."""
+    """``key``, number of words, and position, hash, template and original words of every window."""
     plain = _plain(F.col("text"))
     words = texts.select(key, _words(_template(plain)).alias("w"), _words(plain).alias("raw"))
     parts = F.transform(_starts("w"), lambda i: F.struct(
         F.xxhash64(F.slice("w", i, WINDOW_WORDS)).alias("hash"),
         F.slice("w", i, WINDOW_WORDS).alias("template"),
         F.slice("raw", i, WINDOW_WORDS).alias("raw")))
-    return (words.select(key, F.posexplode(parts).alias("at", "part")).select(key, "at", "part.*")
-            .where(F.size("template") == WINDOW_WORDS))
+    return (words.select(key, F.size("w").alias("words"), F.posexplode(parts).alias("at", "part"))
+            .select(key, "words", "at", "part.*").where(F.size("template") == WINDOW_WORDS))
+
+
+def _places(shift: str, words: str) -> Column:
+    """Groups of hits that may be one occurrence of an item of so many words.
+
+    ``shift`` is a hit's position in the document minus that in the item.  Stretches as
+    long as the item keep neighbouring occurrences apart; a second row of them, moved by
+    half, holds those that the first one cuts.  The whole document is a group as well,
+    for an item with much text in between.
+    """
+    half = F.floor(F.col(words) / 2)
+    return F.array(*[F.struct(F.lit(row).alias("row"), place.cast("long").alias("stretch")) for row, place in enumerate(
+        (F.lit(0), F.floor(F.col(shift) / F.col(words)), F.floor((F.col(shift) + half) / F.col(words))))])
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -85,26 +99,29 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .join(bounded(hashes), "hash", "left_semi"))
     suspects = checkpointed(hits.select("doc_id").distinct())
 
-    own = slotted_windows(docs.join(bounded(suspects), "doc_id", "left_semi"), "doc_id")
-    found = own.join(bounded(items.select("item_id", "hash", F.col("at").alias("item_at"),
+    own = slotted_windows(docs.join(bounded(suspects), "doc_id", "left_semi"), "doc_id").drop("words")
+    found = own.join(bounded(items.select("item_id", "hash", "words", F.col("at").alias("item_at"),
                                           F.col("template").alias("item_template"),
                                           F.col("raw").alias("item_raw"))), "hash")
     found = checkpointed(found.where("template = item_template").select(
-        "doc_id", "item_id", "item_at", "raw", "item_raw").distinct())
-    held = found.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("held"))
+        "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "words",
+        "raw", "item_raw").distinct())
+    placed = found.withColumn("place", F.explode(_places("shift", "words")))
+    one_place = ["doc_id", "item_id", "place"]
+    held = placed.groupBy(*one_place).agg(F.count_distinct("item_at").alias("held"))
     total = items.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
 
     # Each value of the item must stand for one value of the document; words that
     # start a sentence count as names too, and usually stand for themselves.
-    slots = found.select("doc_id", "item_id", F.explode(F.arrays_zip("raw", "item_raw")).alias("s"))
-    values = slots.groupBy("doc_id", "item_id", F.col("s.item_raw").alias("value")).agg(
+    slots = placed.select(*one_place, F.explode(F.arrays_zip("raw", "item_raw")).alias("s"))
+    values = slots.groupBy(*one_place, F.col("s.item_raw").alias("value")).agg(
         (F.min("s.raw") == F.max("s.raw")).alias("one"))
-    consistent = values.groupBy("doc_id", "item_id").agg(F.avg(F.col("one").cast("int")).alias("ok"))
+    consistent = values.groupBy(*one_place).agg(F.avg(F.col("one").cast("int")).alias("ok"))
     return (held.join(bounded(total), "item_id")
-            .join(consistent, ["doc_id", "item_id"])
+            .join(consistent, one_place)
             .withColumn("share", F.col("held") / F.col("total"))
             .where((F.col("share") >= LEAKED_SHARE) & (F.col("ok") >= 0.9))
-            .select("doc_id", "item_id", "share"))
+            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

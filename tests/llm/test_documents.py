@@ -142,6 +142,13 @@ def test_leaks_are_found_at_every_position(spark):
     assert leaked(spark, texts, [item, short]) == [(k, k // 4) for k in range(8)]
 
 
+def test_leaks_beside_a_variant_of_the_item(spark):
+    item = "Tom has 12 apples and gives 5 apples to his sister before they walk home with their old dog"
+    variant = item.replace("Tom", "Ann").replace("12", "31").replace("5", "7")
+    texts = ["well " * k + between.join((item, variant, item)) for k in (0, 5, 11) for between in (". ", ". And now this. ")]
+    assert leaked(spark, texts, [item]) == [(k, 0) for k in range(6)]
+
+
 def test_fingerprints_and_search(spark):
     rows = documents(count=40)
     texts = spark.createDataFrame([(k, t) for k, (_, t, _) in enumerate(rows)], "row long, text string")
