@@ -6,11 +6,14 @@ words of the benchmark are hash-joined with those of all documents.  For each
 document and item that share a window, the words behind the placeholders are then
 compared: a re-parameterised question replaces each value of the item by the same
 value throughout.  A document may hold an item several times with other values, so
-each occurrence is judged by itself.
+each occurrence is judged by itself.  Windows of mostly placeholders, and items shorter
+than a window, must be held word for word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,11 @@ from ordersmith.llm.tables import bounded
 from ordersmith.session import checkpointed
 
 WINDOW_WORDS = 8
-#: Placeholders a window may hold; one with more says too little.
+#: Placeholders a template may hold; one with more says too little, so its words count.
 WINDOW_SLOTS = 4
+#: Kind of the windows compared as templates; others are compared word for word, and
+#: their kind is their number of words.
+TEMPLATE = 0
 #: A document leaks an item when it holds this share of the item's windows.
 LEAKED_SHARE = 0.5
 
@@ -45,31 +51,41 @@ def _template(plain: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.split(text, r"[^\p{L}\p{N}]+")
-
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
 
-def _starts(words: str) -> Column:
-    """Where windows start; a text shorter than a window gives one that matches nothing."""
-    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - WINDOW_WORDS + 1))
 
+def _windows(kind: int, part: Callable[[Column, Column, int], Column]) -> Column:
+    """``part`` of the start, hash and size of every window of a kind.
 
-def window_hashes(texts: DataFrame, key: str) -> DataFrame:
-    """``key`` and hash of every window of eight template words."""
-    words = texts.select(key, _words(_template(_plain(F.col("text")))).alias("w"))
-    return words.select(key, F.explode(F.transform(
-        _starts("w"), lambda i: F.xxhash64(F.slice("w", i, WINDOW_WORDS)))).alias("hash"))
+    A text shorter than a window gives one that matches nothing.
+    """
+    words, size = ("w", WINDOW_WORDS) if kind == TEMPLATE else ("raw", kind)
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - size + 1))
+    return F.transform(starts, lambda i: part(i, F.xxhash64(F.lit(kind), F.slice(words, i, size)), size))
 
 
-def slotted_windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, number of words, and position, hash, template and original words of every window."""
+def _both_words(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, template words ``w`` and original words ``raw``."""
     plain = _plain(F.col("text"))
-    words = texts.select(key, _words(_template(plain)).alias("w"), _words(plain).alias("raw"))
-    parts = F.transform(_starts("w"), lambda i: F.struct(
-        F.xxhash64(F.slice("w", i, WINDOW_WORDS)).alias("hash"),
-        F.slice("w", i, WINDOW_WORDS).alias("template"),
-        F.slice("raw", i, WINDOW_WORDS).alias("raw")))
-    return (words.select(key, F.size("w").alias("words"), F.posexplode(parts).alias("at", "part"))
-            .select(key, "words", "at", "part.*").where(F.size("template") == WINDOW_WORDS))
+    return texts.select(key, _words(_template(plain)).alias("w"), _words(plain).alias("raw"))
+
+
+def window_hashes(texts: DataFrame, key: str, kinds: Iterable[int]) -> DataFrame:
+    """``key`` and hash of every window of some kinds."""
+    return _both_words(texts, key).select(key, F.explode(F.concat(*[
+        _windows(kind, lambda i, found, size: found) for kind in kinds])).alias("hash"))
+
+
+def slotted_windows(texts: DataFrame, key: str, kinds: Iterable[int]) -> DataFrame:
+    """``key``, number of words, and kind, position, hash, template and original words of every window."""
+    def parts(kind: int) -> Column:
+        return _windows(kind, lambda i, found, size: F.struct(
+            F.lit(kind).alias("kind"), F.lit(size).alias("size"), i.alias("at"), found.alias("hash"),
+            F.slice("w", i, size).alias("template"), F.slice("raw", i, size).alias("raw")))
+
+    return (_both_words(texts, key)
+            .select(key, F.size("w").alias("words"), F.explode(F.concat(*map(parts, kinds))).alias("part"))
+            .select(key, "words", "part.*").where(F.size("template") == F.col("size")).drop("size"))
 
 
 def _places(shift: str, words: str) -> Column:
@@ -88,28 +104,40 @@ def _places(shift: str, words: str) -> Column:
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` of the item's windows that a document holds.
 
-    Items of fewer than eight words cannot be told from common speech and are
-    never reported; neither are rows without an id.  Repeated rows count once.
+    The share is that of all windows or of those compared as templates, whichever is
+    larger.  An item of a few common words is held by every text that uses them in a
+    row.  Rows without an id are never reported, and repeated rows count once.
     """
-    items = checkpointed(slotted_windows(benchmark.where("item_id is not null"), "item_id").where(
-        F.size(F.filter("template", lambda x: x.isin(NUMBER, NAME, UNIT))) <= WINDOW_SLOTS))
+    slots = F.size(F.filter("template", lambda x: x.isin(NUMBER, NAME, UNIT)))
+    items = checkpointed(slotted_windows(
+        benchmark.where("item_id is not null"), "item_id", range(WINDOW_WORDS + 1)).where(
+            F.when(F.col("kind") == TEMPLATE, slots <= WINDOW_SLOTS)
+            .when(F.col("kind") == WINDOW_WORDS, slots > WINDOW_SLOTS)
+            .otherwise(F.col("kind") == F.col("words"))))
+    kinds = sorted(r.kind for r in items.select("kind").distinct().collect()) or [TEMPLATE]
     # Few windows are the benchmark's, so this join comes before any shuffle.
     hashes = checkpointed(items.select("hash").distinct())
-    hits = (window_hashes(docs.where("doc_id is not null"), "doc_id")
+    hits = (window_hashes(docs.where("doc_id is not null"), "doc_id", kinds)
             .join(bounded(hashes), "hash", "left_semi"))
     suspects = checkpointed(hits.select("doc_id").distinct())
 
-    own = slotted_windows(docs.join(bounded(suspects), "doc_id", "left_semi"), "doc_id").drop("words")
-    found = own.join(bounded(items.select("item_id", "hash", "words", F.col("at").alias("item_at"),
+    own = slotted_windows(docs.join(bounded(suspects), "doc_id", "left_semi"), "doc_id", kinds).drop("words", "kind")
+    found = own.join(bounded(items.select("item_id", "hash", "words", "kind", F.col("at").alias("item_at"),
                                           F.col("template").alias("item_template"),
                                           F.col("raw").alias("item_raw"))), "hash")
-    found = checkpointed(found.where("template = item_template").select(
-        "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "words",
+    same = F.when(F.col("kind") == TEMPLATE, F.col("template") == F.col("item_template")).otherwise(
+        F.col("raw") == F.col("item_raw"))
+    found = checkpointed(found.where(same).select(
+        "doc_id", "item_id", "kind", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "words",
         "raw", "item_raw").distinct())
     placed = found.withColumn("place", F.explode(_places("shift", "words")))
     one_place = ["doc_id", "item_id", "place"]
-    held = placed.groupBy(*one_place).agg(F.count_distinct("item_at").alias("held"))
-    total = items.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
+    template_at = F.when(F.col("kind") == TEMPLATE, F.col("item_at"))
+    held = placed.groupBy(*one_place).agg(F.size(F.collect_set("item_at")).alias("held"),
+                                          F.size(F.collect_set(template_at)).alias("held_templates"))
+    total = items.groupBy("item_id").agg(
+        F.count_distinct("at").alias("total"),
+        F.count_distinct(F.when(F.col("kind") == TEMPLATE, F.col("at"))).alias("templates"))
 
     # Each value of the item must stand for one value of the document; words that
     # start a sentence count as names too, and usually stand for themselves.
@@ -119,7 +147,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     consistent = values.groupBy(*one_place).agg(F.avg(F.col("one").cast("int")).alias("ok"))
     return (held.join(bounded(total), "item_id")
             .join(consistent, one_place)
-            .withColumn("share", F.col("held") / F.col("total"))
+            .withColumn("share", F.greatest(
+                F.col("held") / F.col("total"), F.col("held_templates") / F.nullif("templates", F.lit(0))))
             .where((F.col("share") >= LEAKED_SHARE) & (F.col("ok") >= 0.9))
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 

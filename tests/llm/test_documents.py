@@ -149,6 +149,13 @@ def test_leaks_beside_a_variant_of_the_item(spark):
     assert leaked(spark, texts, [item]) == [(k, 0) for k in range(6)]
 
 
+def test_leaks_of_short_items_and_items_of_names_and_numbers(spark):
+    items = ["Name the longest river.", "Ann 3 Bob 4 Cid 5 Dan 6 Eve 7 Fay 8", "", "?"]
+    texts = ["(Name the longest river) he said", f"so: {items[1]}, and", "Name the river, the longest",
+             items[1].replace("3", "9").replace("Dan", "Gus").replace("7", "2"), "", None, items[0]]
+    assert leaked(spark, texts, items) == [(0, 0), (1, 1), (6, 0)]
+
+
 def test_fingerprints_and_search(spark):
     rows = documents(count=40)
     texts = spark.createDataFrame([(k, t) for k, (_, t, _) in enumerate(rows)], "row long, text string")
