@@ -6,9 +6,9 @@ inserted or dropped characters stays close to the plain one.  A support vector
 machine learns on the kernel's values at landmark words (Nyström's method).
 
 Only whole documents carry labels.  Every word of a clean document's sentences is an
-example of class 0; of toxic documents, the words that keep turning up in new
-sentences and never in clean ones are examples of class 1.  A document's score comes
-from its most insulting word.
+example of class 0, except for those that turn up in new sentences of toxic documents
+far more often than in clean ones; these are examples of class 1.  A document's score
+comes from its most insulting word.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ TRAINING_ROWS = 6000
 LANDMARKS = 192
 EXAMPLES = 6000
 TOXIC_FROM = 0.5
+#: An insult has so many different neighbours in toxic documents, and is so many times as
+#: frequent there as in clean ones.
+CONTEXTS, TIMES = 3, 5
+#: Words expected among the insults by chance, at most.
+BY_CHANCE = 0.05
 #: Places of a triple's second and third letter after the first, and their weight.
 GAPS = {(1, 2): 1.0, (1, 3): 0.6, (2, 3): 0.6, (1, 4): 0.36, (2, 4): 0.36, (3, 4): 0.36}
 
@@ -128,6 +133,21 @@ def _machine(values: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return w
 
 
+def _insults(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Which words are insults, by their contexts in toxic and in clean documents.
+
+    Evidence is the likelihood ratio of two rates against a common one.  The more words
+    are tried, the more of it chance can give, which grows with their logarithm only.
+    """
+    part = toxic.sum() / max(toxic.sum() + clean.sum(), 1)
+    both = toxic + clean
+    evidence = (toxic * np.log(np.maximum(toxic, 1) / np.maximum(both * part, 1e-9))
+                + clean * np.log(np.maximum(clean, 1) / np.maximum(both * (1 - part), 1e-9)))
+    tried = max((both >= CONTEXTS).sum(), 1)
+    return ((toxic >= CONTEXTS) & (toxic * (1 - part) >= TIMES * clean * part)
+            & (evidence >= np.log(tried / BY_CHANCE)))
+
+
 def learn(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
     """Fit a model to labelled documents; None if no insult stands out."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
@@ -136,11 +156,15 @@ def learn(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
     before = np.append(np.uint64(0), words.hashes[:-1])
     kinds, first, each = np.unique(words.hashes, return_index=True, return_inverse=True)
     in_clean = np.bincount(each[~in_toxic], minlength=len(kinds))
-    contexts = np.unique(np.stack([each[in_toxic].astype(np.uint64), before[in_toxic]]), axis=1)
-    seen = np.bincount(contexts[0].astype(np.int64), minlength=len(kinds))
-    # Copies of a document repeat its rare words beside the same neighbours.
-    insults = np.flatnonzero((in_clean == 0) & (seen >= max(3, label.sum() // 100)))
-    clean = np.flatnonzero(in_clean > 0)
+
+    def contexts(of: np.ndarray) -> np.ndarray:
+        # Copies of a document repeat its rare words beside the same neighbours.
+        pairs = np.unique(np.stack([each[of].astype(np.uint64), before[of]]), axis=1)
+        return np.bincount(pairs[0].astype(np.int64), minlength=len(kinds))
+
+    seen = contexts(in_toxic)
+    insulting = _insults(seen, contexts(~in_toxic))
+    insults, clean = np.flatnonzero(insulting), np.flatnonzero((in_clean > 0) & ~insulting)
     if not len(insults) or not len(clean):
         return None
     insults = insults[np.argsort(-seen[insults], kind="stable")][:EXAMPLES]

@@ -188,6 +188,23 @@ def test_near_texts_and_copies_are_counted(spark):
     assert got[""] == 2 and set(counts) <= {2, 3} and counts.count(3) >= 38
 
 
+def labelled_texts(count, insult):
+    """Made-up toxic texts, each with the word that ``insult`` gives for its number, and clean ones."""
+    rng = random.Random(2)
+    texts = [rng.choices(WORDS, k=20) for _ in range(2 * count)]
+    for i in range(count):
+        texts[i][rng.randrange(1, 20)] = insult(i)
+    return [" ".join(t) for t in texts], [i < count for i in range(2 * count)]
+
+
+def test_rare_and_quoted_insults_are_learnt():
+    texts, toxic = labelled_texts(3000, lambda i: "zwipfgurx" if i % 120 == 0 else "grawhuck")
+    texts[-1] += " grawhuck"  # a clean text that quotes the made-up insult
+    model = toxicity.learn(texts, toxic)
+    scores = model.scores(["bado zwipfgurx ke", "bado grawhuck ke", "bado ke kuro"])
+    assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.5
+
+
 @pytest.mark.parametrize("scores, label", [(quality.quality_scores, "quality"),
                                            (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, scores, label):
