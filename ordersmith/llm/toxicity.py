@@ -2,7 +2,8 @@
 
 The kernel compares two words by the letter triples that they share in order.
 Triples may have gaps, which weigh less the wider they are, so an insult with
-inserted or dropped characters stays close to the plain one.  A support vector
+inserted or dropped characters stays close to the plain one.  Runs of very short words
+are also read as one word, as an insult may be spelt with spaces.  A support vector
 machine learns on the kernel's values at landmark words (Nyström's method).
 
 Only whole documents carry labels.  Every word of a clean document's sentences is an
@@ -13,6 +14,7 @@ comes from its most insulting word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,6 +49,15 @@ for _sign, _letter in zip("0134578@$", "oieastbas"):
 _LETTERS[128:192] = 27 + np.arange(64) % 36
 BEGINNING = 63
 
+#: Three or more neighbouring words of one character, and of one or two.
+RUNS = [re.compile(rf"(?<!\S)\S{{1,{size}}}(?!\S)(?:\s++\S{{1,{size}}}(?!\S)){{2,}}+") for size in (1, 2)]
+
+
+def with_joined_runs(text: str) -> str:
+    """``text``, followed by its runs of very short words, each written as one word."""
+    joined = {"".join(run.split()) for runs in RUNS for run in runs.findall(text)}
+    return "\n".join([text, *sorted(joined)]) if joined else text
+
 
 class Triples:
     """Letter triples of some words of a slice of texts."""
@@ -105,7 +116,7 @@ class ToxicityModel:
     def worst(self, texts: list[str]) -> np.ndarray:
         """The value of the most insulting word of each text; -2 without words."""
         out = []
-        for _, encoded in slices(texts):
+        for _, encoded in slices([with_joined_runs(t) for t in texts]):
             words = Words(encoded)
             _, first, each = np.unique(words.hashes, return_index=True, return_inverse=True)
             values = np.append(self.words(Triples(words, first))[each], -2.0)
@@ -150,7 +161,7 @@ def _insults(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 def learn(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
     """Fit a model to labelled documents; None if no insult stands out."""
-    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+    encoded = [with_joined_runs(t).encode("utf-8", "surrogatepass") for t in texts]
     words, label = Words(encoded), np.array(toxic, bool)
     in_toxic = np.repeat(label, np.diff(words.bounds))
     before = np.append(np.uint64(0), words.hashes[:-1])

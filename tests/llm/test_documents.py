@@ -202,7 +202,13 @@ def test_rare_and_quoted_insults_are_learnt():
     texts[-1] += " grawhuck"  # a clean text that quotes the made-up insult
     model = toxicity.learn(texts, toxic)
     scores = model.scores(["bado zwipfgurx ke", "bado grawhuck ke", "bado ke kuro"])
-    assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.5
+    assert [x >= toxicity.TOXIC_FROM for x in scores] == [True, True, False]
+
+
+def test_insults_spelt_with_spaces():
+    model = toxicity.learn(*labelled_texts(300, lambda i: "grawhuck"))  # a made-up insult
+    scores = model.scores(["bado g r a w h u c k kuro", "bado gr aw hu ck kuro", "bado a b c d kuro"])
+    assert [x >= toxicity.TOXIC_FROM for x in scores] == [True, True, False]
 
 
 @pytest.mark.parametrize("scores, label", [(quality.quality_scores, "quality"),
