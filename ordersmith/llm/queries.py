@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm import (decontamination, extraction, packing, personal_data, quality,
-                            similarity, toxicity, warc)
+from ordersmith.llm import (decontamination, exact_copies, extraction, packing, personal_data,
+                            quality, similarity, toxicity, warc)
 from ordersmith.llm.tables import table
 from ordersmith.session import fresh_work_dir
 
@@ -59,3 +59,17 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones."""
     return toxicity.toxicity_scores(table(spark, folder, "documents"),
                                     table(spark, folder, "labels"))
+
+
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, of which the one with the largest id stays.
+
+    The index keeps what it saw first, so the upper half of the ids is added first.
+    """
+    digests = exact_copies.text_digests(table(spark, folder, "documents"))
+    index = exact_copies.DigestIndex(spark, fresh_work_dir(spark, "text-digests"))
+    middle = digests.agg((F.min("doc_id") + F.max("doc_id")) / 2).first()[0]
+    upper = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    for part in (digests.where(upper), digests.where(~upper)):
+        index.add(part)
+    return exact_copies.mark_copies(digests, index)
