@@ -7,6 +7,8 @@ normalised name/email/region and an email validity flag.
 missing amounts filled with the exact median of their product, statuses
 mapped to the vocabulary and the order month derived.
 
+Columns that these rules don't know pass through unchanged, behind the others.
+
 Both take the typed scans from :mod:`ordersmith.sources.landing`.  ``clean_orders``
 stores the medians before it returns; the rest is lazy.
 """
@@ -33,6 +35,11 @@ CLEAN_CUSTOMER_COLUMNS = ("customer_id", "name", "email", "region", "signup_date
                           "source_file", "received_at", "is_valid_email")
 
 
+def unknown_columns(rows: DataFrame, known: Sequence[str]) -> list[str]:
+    """Delivered columns that cleaning passes through."""
+    return [c for c in rows.columns if c not in known]
+
+
 # ---------------------------------------------------------------- customers
 
 def normalize_customer_values(typed: DataFrame,
@@ -44,7 +51,7 @@ def normalize_customer_values(typed: DataFrame,
         normalize_email("email").alias("email"),
         F.coalesce(blank_to_null(strip_space("region")), F.lit(region_for_null)).alias("region"),
         parse_iso_date("signup_date").alias("signup_date"),
-        "source_file", "received_at")
+        "source_file", "received_at", *unknown_columns(typed, CLEAN_CUSTOMER_COLUMNS))
 
 
 def customer_version_order() -> list[Column]:
@@ -76,7 +83,7 @@ def clean_customers(typed_customers: DataFrame,
     rows = normalize_customer_values(typed_customers, region_for_null)
     kept = latest_per_key(rows, "customer_id", customer_version_order())
     return kept.withColumn("is_valid_email", is_valid_email("email")) \
-               .select(*CLEAN_CUSTOMER_COLUMNS)
+               .select(*CLEAN_CUSTOMER_COLUMNS, *unknown_columns(rows, CLEAN_CUSTOMER_COLUMNS))
 
 
 # ------------------------------------------------------------------- orders
@@ -97,9 +104,9 @@ def parse_orders(typed_orders: DataFrame) -> DataFrame:
             .withColumn("order_date", order_date)
             .withColumn("status", normalize_status("status"))
             .withColumn("order_year_month", year_month("order_date"))
-            .select(*CLEAN_ORDER_COLUMNS))
+            .select(*CLEAN_ORDER_COLUMNS, *unknown_columns(typed_orders, CLEAN_ORDER_COLUMNS)))
 
 
 def clean_orders(typed_orders: DataFrame) -> DataFrame:
     """Cleaned order rows; repeats are kept."""
-    return fill_with_group_median(parse_orders(typed_orders)).select(*CLEAN_ORDER_COLUMNS)
+    return fill_with_group_median(parse_orders(typed_orders))

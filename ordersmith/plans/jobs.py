@@ -1,7 +1,7 @@
 """The cleaning job and the analysis job.
 
-Cleaning: guard and read the raw customer and order tables with declared
-schemas, clean both, store ``customers_clean`` and ``orders_clean`` as new
+Cleaning: guard and read the raw customer and order tables (Parquet tables or
+folders of CSV files) with declared schemas, clean both, store ``customers_clean`` and ``orders_clean`` as new
 committed versions and return the cleaning report.  Products are not
 cleaned.  Each stored table is one committed step; a run restarted with the
 same ``run_id`` skips steps it already committed, so a stop part way never
@@ -23,8 +23,8 @@ from ordersmith.operators import reports
 from ordersmith.operators.cleaning import clean_customers, clean_orders
 from ordersmith.operators.quality import cleaning_report, unmatched_count
 from ordersmith.plans.storage import committed, publish, read_current
-from ordersmith.schemas import (CLEAN_CUSTOMER_SCHEMA, CLEAN_ORDER_SCHEMA,
-                                RAW_CUSTOMER_SCHEMA, RAW_ORDER_SCHEMA, RAW_PRODUCT_SCHEMA)
+from ordersmith.schemas import RAW_CUSTOMER_SCHEMA, RAW_ORDER_SCHEMA, RAW_PRODUCT_SCHEMA
+from ordersmith.sources.csv_folders import read_csv_folder
 from ordersmith.sources.files import CSV_OPTIONS, escape_backslashes
 from ordersmith.sources.guard import guarded_read
 from ordersmith.sources.landing import (table_path, typed_customers, typed_orders)
@@ -48,14 +48,32 @@ def _done_in_run(spark: SparkSession, table_dir: str, run_id: str) -> bool:
 def run_cleaning_job(spark: SparkSession, raw_dir: str, out_dir: str,
                      run_id: str | None = None,
                      steps: tuple[str, ...] = CLEANING_STEPS) -> DataFrame | None:
-    """Clean raw customers and orders, store both, return the cleaning report.
+    """Clean the raw tables below ``raw_dir``; see :func:`clean_and_store`."""
+    return clean_and_store(*read_raw_inputs(spark, raw_dir), out_dir, run_id, steps)
+
+
+def run_csv_cleaning_job(spark: SparkSession, customers_dir: str, orders_dir: str, out_dir: str,
+                         run_id: str | None = None) -> DataFrame | None:
+    """Clean folders of raw CSV files, whatever the order of their columns.
+
+    Columns beyond the declared ones are stored with the cleaned rows.  See
+    :func:`clean_and_store`.
+    """
+    customers = read_csv_folder(spark, customers_dir, RAW_CUSTOMER_SCHEMA)
+    orders = read_csv_folder(spark, orders_dir, RAW_ORDER_SCHEMA)
+    return clean_and_store(typed_customers(customers), typed_orders(orders), out_dir, run_id)
+
+
+def clean_and_store(typed_cust: DataFrame, typed_ord: DataFrame, out_dir: str,
+                    run_id: str | None = None,
+                    steps: tuple[str, ...] = CLEANING_STEPS) -> DataFrame | None:
+    """Clean customers and orders, store both, return the cleaning report.
 
     ``run_id`` names the run for restarts: steps already committed under the
     same id are not redone.  ``steps`` limits which tables this invocation
     stores (a run stopped part way); it returns None until both are stored.
     """
-    run_id = run_id or uuid.uuid4().hex
-    typed_cust, typed_ord = read_raw_inputs(spark, raw_dir)
+    spark, run_id = typed_ord.sparkSession, run_id or uuid.uuid4().hex
     builders = {"customers_clean": lambda: clean_customers(typed_cust),
                 "orders_clean": lambda: clean_orders(typed_ord)}
     for step in CLEANING_STEPS:
@@ -66,15 +84,14 @@ def run_cleaning_job(spark: SparkSession, raw_dir: str, out_dir: str,
             publish(builders[step](), table_dir, "parquet", run_id=run_id)
     if not all(_done_in_run(spark, f"{out_dir}/{s}", run_id) for s in CLEANING_STEPS):
         return None
-    stored_cust = read_current(spark, f"{out_dir}/customers_clean", CLEAN_CUSTOMER_SCHEMA)
-    stored_ord = read_current(spark, f"{out_dir}/orders_clean", CLEAN_ORDER_SCHEMA)
+    stored_cust, stored_ord = read_cleaned(spark, out_dir)
     return cleaning_report(typed_cust, stored_cust, typed_ord, stored_ord)
 
 
 def read_cleaned(spark: SparkSession, processed_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored cleaned customers and orders, with their types."""
-    return (read_current(spark, f"{processed_dir}/customers_clean", CLEAN_CUSTOMER_SCHEMA),
-            read_current(spark, f"{processed_dir}/orders_clean", CLEAN_ORDER_SCHEMA))
+    """The stored cleaned customers and orders, with all their columns."""
+    return (read_current(spark, f"{processed_dir}/customers_clean"),
+            read_current(spark, f"{processed_dir}/orders_clean"))
 
 
 def build_reports(customers: DataFrame, orders: DataFrame,

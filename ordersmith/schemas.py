@@ -38,11 +38,6 @@ TYPED_ORDER_SCHEMA = _struct(
     ("order_id", S), ("customer_id", S), ("product", S), ("amount", AMOUNT_TYPE),
     ("order_date", S), ("status", S), ("source_file", S), ("received_at", TS))
 
-CLEAN_CUSTOMER_SCHEMA = _struct(
-    ("customer_id", S), ("name", S), ("email", S), ("region", S),
-    ("signup_date", DateType()), ("source_file", S), ("received_at", TS),
-    ("is_valid_email", BooleanType()))
-
 CLEAN_ORDER_SCHEMA = _struct(
     ("order_id", S), ("customer_id", S), ("product", S), ("amount", AMOUNT_TYPE),
     ("order_date", DateType()), ("status", S), ("source_file", S),

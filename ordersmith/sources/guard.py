@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -28,16 +27,16 @@ class NoRowsInputError(InputError):
     """The input has content (a header, a schema) but no rows."""
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files at ``path``; raises MissingInputError.
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and size in bytes of each file at ``path``; raises MissingInputError.
 
     Listed with Spark's binary-file source, which reads only file metadata
     when the content column is not selected.
     """
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(path).select("length"))
-        return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+                 .load(path).select("path", "length"))
+        return sorted((r["path"], r["length"]) for r in files.collect())
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingInputError(f"input {path} does not exist") from exc
@@ -47,7 +46,7 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 def guarded_read(spark: SparkSession, path: str, schema: StructType,
                  fmt: str = "parquet", **options) -> DataFrame:
     """Read ``path`` with a declared schema after checking it is usable."""
-    if input_bytes(spark, path) == 0:
+    if not any(size for _, size in input_files(spark, path)):
         raise EmptyInputError(f"input {path} is empty")
     df = spark.read.schema(schema).options(**options).format(fmt).load(path)
     if df.isEmpty():
