@@ -60,6 +60,34 @@ def current_orders(orders: DataFrame) -> DataFrame:
                           order_delivery_order())
 
 
+def customer_records(customer_values: DataFrame) -> DataFrame:
+    """Rows that were their customer's record at some instant.
+
+    The record is the row that cleaning would keep among all that arrived until then.
+    Other rows never become one, however many rows are added later.
+    """
+    # In a struct, nulls are the lowest values, as the preference asks for.
+    rank = F.struct("signup_date", "received_at", "source_file", "name", "email", "region")
+    so_far = Window.partitionBy("customer_id").orderBy("received_at")
+    return (customer_values.where(F.col("customer_id").isNotNull())
+            .withColumn("_rank", rank).withColumn("_best", F.max("_rank").over(so_far))
+            .where(F.col("_rank") == F.col("_best")).drop("_rank", "_best").distinct())
+
+
+def record_versions(records: DataFrame) -> DataFrame:
+    """Longest spans in which a customer's record had the same attributes.
+
+    ``records`` has one row per customer and instant at which the record changed.
+    """
+    order = Window.partitionBy("customer_id").orderBy("received_at")
+    attributes = F.struct(*CUSTOMER_ATTRIBUTES)
+    starts = (records.withColumn("_same", attributes.eqNullSafe(F.lag(attributes).over(order)))
+              .where(~F.col("_same")).withColumn("valid_to", F.lead("received_at").over(order)))
+    return starts.select("customer_id", *CUSTOMER_ATTRIBUTES, "is_valid_email",
+                         F.col("received_at").alias("valid_from"), "valid_to",
+                         F.col("valid_to").isNull().alias("is_current"))
+
+
 def customer_history(customer_values: DataFrame) -> DataFrame:
     """Versions of each customer's cleaned attributes with validity intervals.
 

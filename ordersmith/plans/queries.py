@@ -8,6 +8,7 @@ return what they stored or report).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -449,22 +450,32 @@ def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.customer_history(normalize_customer_values(Landing(spark, base_dir).customers))
 
 
+def _merged_in_two_runs(spark: SparkSession, base_dir: str, name: str,
+                        merge: Callable[..., DataFrame]) -> DataFrame:
+    """Merge the files of a landing table; the first run stops after one of them."""
+    work = fresh_work_dir(spark, merge.__name__)
+    rows = upserts.stored_by_file(read_landing(spark, base_dir, name), f"{work}/delivered")
+    files = upserts.landed_files(landing_manifest(spark, base_dir), rows)
+    merge(rows, files, f"{work}/merged", stop_after=1)
+    return merge(rows, files, f"{work}/merged")
+
+
 def customer_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge customer files one by one into a stored table, stopping after the
     first merge and resuming; return the stored table."""
-    t = Landing(spark, base_dir)
-    table = fresh_work_dir(spark, "customer_upsert") + "/customers"
-    upserts.customer_upsert_run(spark, t.raw_customers, t.manifest, table, stop_after=1)
-    return upserts.customer_upsert_run(spark, t.raw_customers, t.manifest, table)
+    return _merged_in_two_runs(spark, base_dir, "customer_rows", upserts.customer_upsert_run)
+
+
+def customer_upsert_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge customer files one by one into a table that keeps replaced versions,
+    stopping after the first merge and resuming; return all versions."""
+    return _merged_in_two_runs(spark, base_dir, "customer_rows", upserts.customer_versions_run)
 
 
 def order_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge order files one by one into a stored current-order table, stopping
     after the first merge and resuming; return the stored table."""
-    t = Landing(spark, base_dir)
-    table = fresh_work_dir(spark, "order_status_upsert") + "/orders"
-    upserts.order_status_upsert_run(spark, t.raw_orders, t.manifest, table, stop_after=1)
-    return upserts.order_status_upsert_run(spark, t.raw_orders, t.manifest, table)
+    return _merged_in_two_runs(spark, base_dir, "order_rows", upserts.order_status_upsert_run)
 
 
 # ------------------------------------------------------------ approximate

@@ -1,16 +1,10 @@
 """Keep current tables up to date by merging landed files one after another.
 
-The merge keeps, per key, the row that wins under a fixed preference (for
-customers the cleaning preference, for orders the latest delivery).  That
-preference is a total order, so the merge is idempotent and the final table
-does not depend on how files are grouped: merging a file twice, late, or
-together with others gives the same table as merging it once in order.
-
-A merge reads only the new files and stores only their winning rows, as a committed
-addition to the table.  Readers pick the winner per key from all additions, and every
-so many merges these are compacted.  The commit record names the files it merged; a
-restarted run reads that record and goes on with the next file, so a stop never loses
-or repeats a merge.
+A merged table is partitioned by source file.  Merging a file writes only the rows of it
+that can matter, such as the winning row of each key, and replaces the file's own
+partition.  Readers pick the winners among all files.  The winners don't depend on how
+rows are grouped, so merging a file twice, late or after a stopped run gives the same
+table as merging all files once in order, and no merge rewrites what others stored.
 """
 
 from __future__ import annotations
@@ -23,12 +17,14 @@ from pyspark.sql import functions as F
 from ordersmith.functions.emails import is_valid_email
 from ordersmith.operators.cleaning import (CLEAN_CUSTOMER_COLUMNS, customer_version_order,
                                            latest_per_key, normalize_customer_values, parse_orders)
-from ordersmith.operators.history import current_orders
-from ordersmith.plans.storage import committed, current_parts, publish
+from ordersmith.operators.history import current_orders, customer_records, record_versions
 from ordersmith.sources.landing import typed_customers, typed_orders
 
-#: Additions to a table after which they are merged into one version.
-COMPACT_AFTER = 32
+
+def stored_by_file(rows: DataFrame, path: str) -> DataFrame:
+    """Store delivered rows in one partition per source file, so that a merge reads only its own."""
+    rows.hint("rebalance", "source_file").write.partitionBy("source_file").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def landed_files(manifest: DataFrame, rows: DataFrame) -> list[str]:
@@ -45,33 +41,32 @@ def landed_files(manifest: DataFrame, rows: DataFrame) -> list[str]:
     return [r["source_file"] for r in files.collect()]
 
 
-def merged_files(spark: SparkSession, table_dir: str) -> set[str]:
-    """Files already merged into ``table_dir`` according to its commit log."""
-    rows = committed(spark, table_dir).select(
-        F.explode(F.split("run_id", "\n")).alias("f")).distinct().collect()
-    return {r["f"] for r in rows if r["f"]}
+def merge_rows(rows: DataFrame, table_dir: str) -> None:
+    """Replace the partitions of the files that delivered ``rows``; leave all others."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(table_dir))
 
 
-def merge_files(spark: SparkSession, table_dir: str, files: Sequence[str],
-                winners: Callable[[DataFrame], DataFrame], cleaned: Callable[[Sequence[str]], DataFrame],
-                batch_size: int = 1, stop_after: int | None = None) -> DataFrame:
-    """Merge ``files`` into ``table_dir`` in order, skipping merged ones; return the table.
+def merge_files(files: Sequence[str], rows: DataFrame, table_dir: str,
+                winners: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> DataFrame:
+    """Merge ``files`` in order, skipping those the table has; return the winning rows.
 
-    ``cleaned(files)`` gives the cleaned rows of some files; ``winners`` keeps the
-    winning row per key.  ``stop_after`` ends the call after that many merges.
+    ``rows`` are cleaned rows of all files.  ``winners`` picks those that count; picking
+    among the picks of parts must give the same as picking among all rows.
+    ``stop_after`` ends the call after that many merges.
     """
-    done = merged_files(spark, table_dir)
-    pending = [f for f in files if f not in done]
-    batches = [pending[i:i + batch_size] for i in range(0, len(pending), batch_size)]
+    spark, schema = rows.sparkSession, winners(rows).schema
+    merge_rows(spark.createDataFrame([], schema), table_dir)  # so that a new table can be read
+    stored = spark.read.schema(schema).parquet(table_dir)
+    done = {r["source_file"] for r in stored.select("source_file").distinct().collect()}
+    for file in [f for f in files if f not in done][:stop_after]:
+        merge_rows(winners(rows.where(F.col("source_file") == file)), table_dir)
+    return winners(spark.read.schema(schema).parquet(table_dir)).select(*schema.names)
 
-    def table() -> DataFrame:
-        return winners(spark.read.parquet(*current_parts(spark, table_dir)))
 
-    for batch in batches[:stop_after]:
-        publish(winners(cleaned(batch)), table_dir, run_id="\n".join(batch), adds=True)
-        if len(current_parts(spark, table_dir)) > COMPACT_AFTER:
-            publish(table(), table_dir)
-    return table()
+def _customer_values(raw_customers: DataFrame) -> DataFrame:
+    rows = normalize_customer_values(typed_customers(raw_customers))
+    return rows.withColumn("is_valid_email", is_valid_email("email"))
 
 
 def customer_winners(rows: DataFrame) -> DataFrame:
@@ -80,24 +75,23 @@ def customer_winners(rows: DataFrame) -> DataFrame:
         *CLEAN_CUSTOMER_COLUMNS)
 
 
-def customer_upsert_run(spark: SparkSession, raw_customers: DataFrame, manifest: DataFrame,
-                        table_dir: str, batch_size: int = 1,
+def customer_upsert_run(raw_customers: DataFrame, files: Sequence[str], table_dir: str,
                         stop_after: int | None = None) -> DataFrame:
-    """Merge every landed customer file into the stored customer table."""
-    def cleaned(files: Sequence[str]) -> DataFrame:
-        rows = typed_customers(raw_customers.where(F.col("source_file").isin(*files)))
-        return normalize_customer_values(rows).withColumn("is_valid_email", is_valid_email("email"))
+    """Merge landed customer files into the stored table with one row per customer."""
+    return merge_files(files, _customer_values(raw_customers), table_dir, customer_winners, stop_after)
 
-    return merge_files(spark, table_dir, landed_files(manifest, raw_customers), customer_winners,
-                       cleaned, batch_size, stop_after)
 
+def customer_versions_run(raw_customers: DataFrame, files: Sequence[str], table_dir: str,
+                          stop_after: int | None = None) -> DataFrame:
+    """Merge landed customer files into a table that keeps replaced versions.
 
-def order_status_upsert_run(spark: SparkSession, raw_orders: DataFrame, manifest: DataFrame,
-                            table_dir: str, batch_size: int = 1,
-                            stop_after: int | None = None) -> DataFrame:
-    """Merge every landed order file into the stored table with one row per order id."""
-    def cleaned(files: Sequence[str]) -> DataFrame:
-        return parse_orders(typed_orders(raw_orders.where(F.col("source_file").isin(*files))))
+    Each version holds from ``valid_from`` until ``valid_to``; the last one is current.
+    """
+    records = merge_files(files, _customer_values(raw_customers), table_dir, customer_records, stop_after)
+    return record_versions(records)
 
-    return merge_files(spark, table_dir, landed_files(manifest, raw_orders), current_orders,
-                       cleaned, batch_size, stop_after)
+
+def order_status_upsert_run(raw_orders: DataFrame, files: Sequence[str], table_dir: str,
+                            stop_after: int | None = None) -> DataFrame:
+    """Merge landed order files into the stored table with one row per order id."""
+    return merge_files(files, parse_orders(typed_orders(raw_orders)), table_dir, current_orders, stop_after)

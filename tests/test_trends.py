@@ -91,8 +91,7 @@ def test_deliveries_are_held_against_the_latest_count(spark):
         ("more", 0, 1, "over"), ("new", None, 1, "undeclared"), ("seen", None, 0, "undeclared")}
 
 
-def test_upserts_stopped_repeated_and_late_give_the_same_table(spark, monkeypatch):
-    monkeypatch.setattr(upserts, "COMPACT_AFTER", 2)
+def test_upserts_stopped_repeated_and_late_give_the_same_table(spark):
     day = dt.datetime(2024, 1, 1)
     rows = [("1", "a", "pen", "1", "2024-01-01", status, name, day + dt.timedelta(days=age))
             for status, name, age in [("pending", "f1", 0), ("completed", "f2", 5), ("pending", "f3", 3)]]
@@ -101,7 +100,9 @@ def test_upserts_stopped_repeated_and_late_give_the_same_table(spark, monkeypatc
     files = spark.createDataFrame([(f"f{i}", "orders", day + dt.timedelta(i), 1) for i in (1, 2, 3)],
                                   LANDING_FILES_SCHEMA)
     table = fresh_work_dir(spark, "upsert-test")
-    upserts.order_status_upsert_run(spark, raw, files, table, stop_after=1)
+    names = upserts.landed_files(files, raw)
+    assert names == ["f1", "f2", "f3"]
+    upserts.order_status_upsert_run(raw, names, table, stop_after=1)
     for _ in range(2):
-        got = upserts.order_status_upsert_run(spark, raw, files, table)
+        got = upserts.order_status_upsert_run(raw, names, table)
         assert {(r["order_id"], r["status"]) for r in got.collect()} == {("1", "completed"), ("2", "pending")}
