@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.operators import approx, explore, history, quality, reports, trends
+from ordersmith.operators import approx, churn_risk, explore, history, quality, reports, trends
 from ordersmith.operators.cleaning import (clean_customers, clean_orders,
                                            normalize_customer_values, parse_orders)
 from ordersmith.operators.enrich import full_data, order_products
@@ -478,6 +478,11 @@ def order_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return _merged_in_two_runs(spark, base_dir, "order_rows", upserts.order_status_upsert_run)
 
 
+def churn_risk_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each customer was to place no completed order in the last 90 days."""
+    return churn_risk.churn_risk(Landing(spark, base_dir).parsed_orders)
+
+
 # ------------------------------------------------------------ approximate
 
 def approx_region_customers(spark: SparkSession, base_dir: str) -> DataFrame:
