@@ -1,28 +1,31 @@
 """SimHash fingerprints of documents, and a search for all that are nearly equal.
 
-Terms are runs of five words.  Each term's 128-bit hash votes on every bit with the
-length of its middle word as weight, and a bit is set if its votes win.  Texts that
-share four fifths of their terms differ in about 18 of the 128 bits.  No table of equal
-blocks is both selective and complete at such distances, so the search compares every
-query with every known fingerprint, which takes a few processor steps a pair.
+Terms are pairs of neighbouring words.  Each term's 128-bit hash votes on every bit with the
+length of its second word as weight, and a bit is set if its votes win.  Texts that share
+four fifths of their five-word runs differ in about 12 of the 128 bits, unrelated ones in 64.
+
+The search cuts fingerprints into six blocks and keeps one table for each, keyed by the
+block.  Two fingerprints that differ in at most 17 bits differ in at most two bits of some
+block, so every query looks up all values within two bits of its own in every table.
+Only those found are compared as a whole, and no near fingerprint is missed.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.llm.tables import bounded
 from ordersmith.session import checkpointed
 
-TERM_WORDS = 5
+TERM_WORDS = 2
 #: Two counters of 32 bits share a number, so one sum serves two bits.
 PAIR = 0x0000000100000001
-#: Holds 99 of 100 pairs of texts that share 80 to 84 % of their terms; unrelated texts
-#: differ in about 64 bits.
-RADIUS = 28
-#: Pairs that one task compares, at most: well under a minute.
-TASK_PAIRS = 5_000_000_000
+#: Holds 19 of 20 pairs of texts that share 80 to 84 % of their five-word runs.
+RADIUS = 17
+#: First bit and number of bits of the blocks in each half of a fingerprint.
+BLOCKS = ((0, 21), (21, 21), (42, 22))
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
@@ -40,7 +43,7 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     run = [F.col(f"w{k}") for k in range(TERM_WORDS)]
     hashed = terms.select(
         *keys, F.xxhash64(*run).alias("h0"), F.xxhash64(F.lit(1), *run).alias("h1"),
-        F.when(F.col("w0") != "", F.least(F.length(F.coalesce("w2", "w0")), F.lit(64))).otherwise(0)
+        F.when(F.col("w0") != "", F.least(F.length(F.coalesce("w1", "w0")), F.lit(64))).otherwise(0)
         .cast("long").alias("weight"))
     votes = [F.sum(F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(PAIR)) * F.col("weight"))
              .alias(f"{h}_{bit}") for h in ("h0", "h1") for bit in range(32)]
@@ -82,20 +85,37 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(F.greatest(angle, F.lit(0.0)))
 
 
-def _compared(queries: DataFrame, known: DataFrame, radius: int) -> DataFrame:
-    """``a``, ``b`` within ``radius`` bits, and the number of known rows with ``b``."""
-    def numbers(rows: DataFrame, name: str) -> DataFrame:
-        halves = [F.shiftleft(_bits(F.col(name), at), 32).bitwiseOR(_bits(F.col(name), at + 1))
-                  .alias(f"{name}{at}") for at in (0, 2)]
-        return rows.select("*", *halves)
+def _blocks(high: Column, low: Column) -> list[Column]:
+    return [F.shiftrightunsigned(half, first).bitwiseAND(F.lit((1 << size) - 1))
+            for half in (high, low) for first, size in BLOCKS]
+
+
+def _tables(rows: DataFrame, name: str, flips: int) -> DataFrame:
+    """Rows under each value within ``flips`` bits of their block, for every table."""
+    def half(at: int) -> Column:
+        return F.shiftleft(_bits(F.col(name), at), 32).bitwiseOR(_bits(F.col(name), at + 1))
 
-    a = checkpointed(numbers(queries.select(F.col("fingerprint").alias("a")).distinct(), "a"))
+    size = max(size for _, size in BLOCKS)
+    masks = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(range(size), n)]
+    high, low = f"{name}_high", f"{name}_low"
+    return (rows.where(F.col(name) != "").select("*", half(0).alias(high), half(2).alias(low))
+            .select("*", F.posexplode(F.array(*_blocks(F.col(high), F.col(low)))).alias("table", "_own"))
+            .select("*", F.explode(F.lit(masks)).alias("_mask"))
+            .withColumn("block", F.col("_own").bitwiseXOR(F.col("_mask"))).drop("_own", "_mask"))
+
+
+def _found(queries: DataFrame, known: DataFrame, radius: int) -> DataFrame:
+    """``a``, ``b`` within ``radius`` bits, and the number of known rows with ``b``."""
+    flips = radius // (2 * len(BLOCKS))
+    a = checkpointed(queries.select(F.col("fingerprint").alias("a")).distinct())
     b = checkpointed(known.groupBy(F.col("fingerprint").alias("b")).agg(F.count("*").alias("copies")))
-    # The rows are few and small, but each is compared with all queries.
-    tasks = max(a.sparkSession.sparkContext.defaultParallelism, a.count() * b.count() // TASK_PAIRS)
-    bits = sum(F.bit_count(F.col(f"a{at}").bitwiseXOR(F.col(f"b{at}"))) for at in (0, 2))
-    return numbers(b.repartition(tasks, "b"), "b").join(
-        bounded(a), (F.col("a") == F.col("b")) | (bits <= radius)).select("a", "b", "copies")
+    high, low = (F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}")) for half in ("high", "low"))
+    # A pair counts in the first table that holds it.
+    first = F.coalesce(*[F.when(F.bit_count(block) <= flips, table)
+                         for table, block in enumerate(_blocks(high, low))])
+    near = (_tables(b, "b", 0).join(_tables(a, "a", flips), ["table", "block"])
+            .where((F.bit_count(high) + F.bit_count(low) <= radius) & (F.col("table") == first)))
+    return near.select("a", "b", "copies").unionByName(b.where("b = ''").join(a, F.col("a") == F.col("b")))
 
 
 def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -103,7 +123,7 @@ def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS
 
     Works on distinct fingerprints; those of texts without words are left out.
     """
-    return _compared(queries, known, radius).where("b <> ''").select("a", "b")
+    return _found(queries, known, radius).where("b <> ''").select("a", "b")
 
 
 def near_counts(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -111,5 +131,5 @@ def near_counts(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> D
 
     Copies count one by one.  Texts without words are near each other only.
     """
-    return _compared(queries, known, radius).groupBy(F.col("a").alias("fingerprint")).agg(
+    return _found(queries, known, radius).groupBy(F.col("a").alias("fingerprint")).agg(
         F.sum("copies").alias("n"))

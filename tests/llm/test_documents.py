@@ -166,12 +166,30 @@ def test_fingerprints_and_search(spark):
     # Neighbours at known distances.
     some |= {f"{int(f, 16) ^ bits:032x}" for f in list(some)[:20] for bits in (1, 5 << 60, 7 << 100, 15 << 30)}
     known = spark.createDataFrame([(f,) for f in some], "fingerprint string")
-    pairs = fingerprints.near_fingerprints(known, known, 3).collect()
+    near = fingerprints.near_fingerprints(known, known, 3)
+    assert "NestedLoop" not in near._jdf.queryExecution().toString()
+    pairs = near.collect()
     assert len(pairs) == len(set(pairs))
     assert {tuple(p) for p in pairs} == {
         (a, b) for a in some for b in some if (int(a, 16) ^ int(b, 16)).bit_count() <= 3}
 
 
+def test_search_finds_all_within_its_radius(spark):
+    rng, some = random.Random(6), []
+    for _ in range(40):  # chains of fingerprints, each some bits from the one before
+        one = rng.getrandbits(128)
+        for _ in range(12):
+            some.append(f"{one:032x}")
+            one ^= sum(1 << bit for bit in rng.sample(range(128), rng.randint(1, 18)))
+    known = spark.createDataFrame([(f,) for f in some + some[:5] + [""]], "fingerprint string")
+    queries = known.limit(60)
+    asked = {r.fingerprint for r in queries.collect()}
+    radius = fingerprints.RADIUS
+    want = {(a, b) for a in asked for b in some if (int(a, 16) ^ int(b, 16)).bit_count() <= radius}
+    found = fingerprints.near_fingerprints(queries, known).collect()
+    assert len(found) == len(want) > 150 and {tuple(p) for p in found} == want
+
+
 def test_near_texts_and_copies_are_counted(spark):
     rng = random.Random(11)
     rows = [(-1, ""), (-2, " ")]
