@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.session import checkpointed
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -55,3 +57,19 @@ def bounded(small: DataFrame) -> DataFrame:
     For stored or cheap tables of a few numbers a row, since it counts the rows.
     """
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their ``number`` from 0 in the given order, without sorting all in one task.
+
+    Each task numbers a range of rows; only the number of rows of each range is gathered.
+    """
+    ranges = checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                          .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = {r["part"]: r["count"] for r in ranges.groupBy(part.alias("part")).count().collect()}
+    starts = [0]
+    for i in range(max(sizes, default=0)):
+        starts.append(starts[-1] + sizes.get(i, 0))
+    within = F.col("_at") - F.shiftleft(part, 33)
+    return ranges.withColumn("number", within + F.lit(starts)[part]).drop("_at")

@@ -41,12 +41,36 @@ def test_chat_round_trip(spark):
     assert "see <|image|><|audio|>" in got[2].formatted and [tuple(t) for t in got[3].turns] == [("", "")]
 
 
+def texts_of(spark, pages, partitions=1):
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string, lines string").repartition(partitions)
+    return {r.page_id: r.text for r in extraction.extract_text(rows).collect()}
+
+
 def test_main_text(spark):
-    frame = "<div>Site name</div><nav>Menu</nav>{}<div>All rights kept</div>"
-    pages = [(1, "http://a/x/1", frame.format("<article><h1>One</h1><p>a&amp;b <b>c</b>d<p class='ad'>Buy</article>")),
-             (2, "http://a/x/2", frame.format("<p>Second text")), (3, "http://a/x/3", frame.format("<p>Third")),
-             (4, None, None), (5, "http://b/", "<script>if (a<b) '</p>'</script>plain<!-- no -->")]
-    docs = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
-    got = {r.page_id: r.text for r in extraction.extract_text(docs).collect()}
-    assert got[1] == "One a&b cd" and got[4] == "" and got[5] == "plain"
-    assert extraction.main_text(extraction.page_lines(pages[1][2]), extraction.page_lines(pages[2][2])) == "Second text"
+    # Pages made up for this test.
+    inside = ("<section id='related-work'>Kept <h2 id=the-search-for-life>one</h2><p data-id='search'>two"
+              "<p title='a hidden gem'>three<p class='related-posts'>More<p hidden>no<p class=adSlot>Buy</section>"
+              "<div id='comments'>First!</div>foo<img src=x>bar<br>baz")
+    pages = [(1, "http://a/x/1", "<div>Site</div><nav>Menu</nav><article><h1>One</h1><p>a&amp;b <b>c</b>d"
+              "<p class='ad'>Buy</article><div>All rights kept</div>", "x"),
+             (2, "http://a/x/2", f"<main>{inside}</main><div class='site-footer'>Foot", None),
+             (4, None, None, None), (5, "http://b/", "<script>if (a<b) '</p>'</script>plain<!-- no -->", None)]
+    got = texts_of(spark, pages)
+    assert got == {1: "One a&b cd", 2: "Kept one two three foobar baz", 4: "", 5: "plain"}
+
+
+def test_frames_are_found_by_comparing_pages_of_a_host(spark):
+    frame = "<div>Site name</div><p>Menu one<p>Menu two</p>{}<div>All rights kept</div>"
+    words = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(60)]
+    pages = [(i, f"http://host{i % 3}/p/{i:03d}", frame.format(f"<p>{text}<p>{text[::-1]}"), None)
+             for i, text in enumerate(words)]
+    want = {i: f"{text} {text[::-1]}" for i, text in enumerate(words)}
+    # The same page under another path, with a new date, and crawled again.
+    copy = frame.format(f"<p>{words[0]}<p>{words[0][::-1]}<p>Monday")
+    pages += [(100, "http://host0/p/000b", copy, None), (101, "http://host0/p/000?again", pages[0][2], None)]
+    want |= {100: want[0] + " Monday", 101: want[0]}
+    for partitions in (1, 8):
+        assert texts_of(spark, pages, partitions) == want
+    alone = [(1, "http://a/1", frame.format("<p>Text"), None), (2, "http://a/2", frame.format("<p>Text"), None)]
+    assert set(texts_of(spark, alone).values()) == {"Site name Menu one Menu two Text All rights kept"}
+    assert texts_of(spark, []) == {}
