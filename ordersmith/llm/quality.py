@@ -142,7 +142,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
             "bias": pa.array([model.bias], pa.float64())})
 
     sample = labelled_sample(docs, labels, "quality", rows)
-    row = sample.coalesce(1).mapInArrow(train, "weights binary, bias double").first()
+    row = sample.repartition(1).mapInArrow(train, "weights binary, bias double").first()
     if row is None:
         return QualityModel(np.zeros(WEIGHTS, np.float32), 0.0)
     return QualityModel(np.frombuffer(row["weights"], np.float32), row["bias"])

@@ -9,7 +9,8 @@ machine learns on the kernel's values at landmark words (Nyström's method).
 Only whole documents carry labels.  Every word of a clean document's sentences is an
 example of class 0, except for those that turn up in new sentences of toxic documents
 far more often than in clean ones; these are examples of class 1.  A document's score
-comes from its most insulting word.
+comes from its two most insulting words: one that is plainly an insult is enough, while
+words that are only close to insults count from the second on.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ TOXIC_FROM = 0.5
 #: An insult has so many different neighbours in toxic documents, and is so many times as
 #: frequent there as in clean ones.
 CONTEXTS, TIMES = 3, 5
+#: Most documents are clean, so a share of them found by mistake weighs more than as large a
+#: share of toxic ones missed.
+CLEAN_WEIGHT = 3
 #: Words expected among the insults by chance, at most.
 BY_CHANCE = 0.05
 #: Places of a triple's second and third letter after the first, and their weight.
@@ -46,8 +50,9 @@ _LETTERS = np.zeros(256, np.int64)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
 for _sign, _letter in zip("0134578@$", "oieastbas"):
     _LETTERS[ord(_sign)] = ord(_letter) - 96
-_LETTERS[128:192] = 27 + np.arange(64) % 36
-BEGINNING = 63
+_LETTERS[128:192] = 27 + np.arange(64) % 35
+#: Marks of a word, so that the beginning of an insult isn't taken for the whole.
+ENDING, BEGINNING = 62, 63
 
 #: Three or more neighbouring words of one character, and of one or two.
 RUNS = [re.compile(rf"(?<!\S)\S{{1,{size}}}(?!\S)(?:\s++\S{{1,{size}}}(?!\S)){{2,}}+") for size in (1, 2)]
@@ -63,12 +68,12 @@ class Triples:
     """Letter triples of some words of a slice of texts."""
 
     def __init__(self, words: Words, chosen: np.ndarray):
-        # With the byte before a word, which stands for its beginning.
-        starts, sizes = words.starts[chosen] - 1, (words.ends - words.starts)[chosen] + 1
+        # With the bytes around a word, which stand for its beginning and its end.
+        starts, sizes = words.starts[chosen] - 1, (words.ends - words.starts)[chosen] + 2
         ends = np.cumsum(sizes)
         at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
         letters = _LETTERS[words.data[at]]
-        letters[ends - sizes] = BEGINNING
+        letters[ends - sizes], letters[ends - 1] = BEGINNING, ENDING
         kept = letters > 0
         self.count = len(chosen)
         self.letters = np.append(letters[kept], np.zeros(4, np.int64))
@@ -102,11 +107,16 @@ class Triples:
 
 @dataclass
 class ToxicityModel:
-    """The machine as one weight per triple; words above ``middle`` are insults."""
+    """The machine as one weight per triple.
+
+    A text is toxic if its most insulting word lies above ``alone``, or another one
+    above ``second``.
+    """
 
     table: np.ndarray
     bias: float
-    middle: float
+    alone: float
+    second: float
     steepness: float = 8.0
 
     def words(self, triples: Triples) -> np.ndarray:
@@ -114,21 +124,27 @@ class ToxicityModel:
         return np.where(norm > 0, triples.sums(self.table) / np.maximum(norm, 1e-9) + self.bias, -2.0)
 
     def worst(self, texts: list[str]) -> np.ndarray:
-        """The value of the most insulting word of each text; -2 without words."""
-        out = []
+        """Values of the two most insulting different words of each text; -2 where it has none."""
+        out = [np.zeros((0, 2))]
         for _, encoded in slices([with_joined_runs(t) for t in texts]):
             words = Words(encoded)
             _, first, each = np.unique(words.hashes, return_index=True, return_inverse=True)
-            values = np.append(self.words(Triples(words, first))[each], -2.0)
-            filled = np.diff(words.bounds) > 0
-            top = np.full(len(encoded), -2.0)
-            if filled.any():
-                top[filled] = np.maximum.reduceat(values, words.bounds[:-1][filled])
+            text = np.repeat(np.arange(len(encoded)), np.diff(words.bounds))
+            pairs = np.unique(text * len(first) + each)
+            text, value = pairs // max(len(first), 1), self.words(Triples(words, first))[pairs % max(len(first), 1)]
+            order = np.lexsort((-value, text))
+            text, value = text[order], value[order]
+            top = np.full((len(encoded), 2), -2.0)
+            begins = np.searchsorted(text, np.arange(len(encoded) + 1))
+            for rank in (0, 1):
+                known = begins[:-1] + rank < begins[1:]
+                top[known, rank] = value[begins[:-1][known] + rank]
             out.append(top)
-        return np.concatenate(out) if out else np.zeros(0)
+        return np.concatenate(out)
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.steepness * (self.worst(texts) - self.middle)))
+        above = (self.worst(texts) - (self.alone, self.second)).max(axis=1)
+        return 1 / (1 + np.exp(-self.steepness * above))
 
 
 def _machine(values: np.ndarray, truth: np.ndarray) -> np.ndarray:
@@ -196,21 +212,31 @@ def learn(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
         w = _machine(kernel @ root, truth)
         weights = root @ w[:-1]
         table = sum(t * np.float32(v) for t, v in zip(tables, weights))
-        model = ToxicityModel(table.astype(np.float32), float(w[-1]), 0.0)
+        model = ToxicityModel(table.astype(np.float32), float(w[-1]), 0.0, 0.0)
         # The clean words that look most like insults are the next examples.
         hard = clean[np.argsort(-model.words(everything))[:EXAMPLES // 4]]
         plain = np.unique(np.concatenate([plain, hard]))
         plain = np.concatenate([np.setdiff1d(plain, hard), hard])
-    worst = model.worst(texts)
-    edges = np.sort(worst)
-    middles = (edges[1:] + edges[:-1]) / 2
-    at = np.linspace(0, len(middles) - 1, min(len(middles), 400)).astype(int)
-    tried = np.concatenate([middles[at], np.linspace(-1, 1, 81)])
-    errors = np.array([(worst[label] < m).mean() + (worst[~label] >= m).mean() for m in tried])
-    model.middle = float(np.median(tried[errors == errors.min()]))
+    model.alone, model.second = _limits(model.worst(texts), label)
     return model
 
 
+def _limits(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Limits for the most insulting word and the one after it with the fewest errors.
+
+    Of equally good limits the middle ones are taken, none above the values that occur.
+    """
+    tried = np.linspace(-1.5, 0.01 + max(worst.max(), 0.0), 161)
+    missed = np.zeros((len(tried), len(tried)))
+    for i, alone in enumerate(tried):
+        found = (worst[:, 0] >= alone)[:, None] | (worst[:, 1:] >= tried)
+        missed[i] = (~found[toxic]).mean(axis=0) + CLEAN_WEIGHT * found[~toxic].mean(axis=0)
+    best = missed <= missed.min() + 1e-12
+    good = np.flatnonzero(best.any(axis=1))
+    alone = good[len(good) // 2]
+    return float(tried[alone]), float(np.median(tried[best[alone]]))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from at most ``rows`` labelled documents, in one task.
 
@@ -223,13 +249,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         if model:
             yield pa.RecordBatch.from_pydict({
                 "table": pa.array([model.table.tobytes()], pa.binary()),
-                "bias": pa.array([model.bias]), "middle": pa.array([model.middle])})
+                "bias": pa.array([model.bias]), "alone": pa.array([model.alone]),
+                "second": pa.array([model.second])})
 
     sample = labelled_sample(docs, labels, "toxic", rows, per_class=True)
-    row = sample.coalesce(1).mapInArrow(train, "table binary, bias double, middle double").first()
+    row = sample.repartition(1).mapInArrow(train, "table binary, bias double, alone double, second double").first()
     if row is None:
-        return ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, 1.0)
-    return ToxicityModel(np.frombuffer(row["table"], np.float32), row["bias"], row["middle"])
+        return ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, 1.0, 1.0)
+    return ToxicityModel(np.frombuffer(row["table"], np.float32), row["bias"], row["alone"], row["second"])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

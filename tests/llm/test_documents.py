@@ -229,6 +229,22 @@ def test_insults_spelt_with_spaces():
     assert [x >= toxicity.TOXIC_FROM for x in scores] == [True, True, False]
 
 
+def test_beginning_of_an_insult_is_no_insult():
+    texts, toxic = labelled_texts(300, lambda i: "grawhucklo")  # a made-up insult
+    for i in range(300, 340):
+        texts[i] += " grawhuck"
+    scores = toxicity.learn(texts, toxic).scores(["bado grawhucklo ke", "bado grawhuck ke", ""])
+    assert [x >= toxicity.TOXIC_FROM for x in scores] == [True, False, False]
+
+
+@pytest.mark.parametrize("scores", [quality.quality_scores, toxicity.toxicity_scores])
+def test_scores_of_odd_tables(spark, scores):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame([(1, None, 0.5), (None, "a b", 0.5)], "doc_id long, text string, score double")
+    assert len(scores(docs, labels).where("score between 0 and 1").collect()) == 2
+    assert scores(docs.limit(0), labels).collect() == []
+
+
 @pytest.mark.parametrize("scores, label", [(quality.quality_scores, "quality"),
                                            (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, scores, label):
