@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 #: Pieces in a batch on average; one task packs a batch.
 BATCH_PIECES = 8192
 #: Words whose ids a Python worker remembers, at most.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 300_000
 
 
 class WordTokenizer:

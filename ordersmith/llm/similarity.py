@@ -25,12 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import components
 from ordersmith.llm.tables import bounded
-from ordersmith.llm.words import Words, mix, shingles, slices
+from ordersmith.llm.words import Words, in_parts, mix, shingles, slices
 from ordersmith.session import checkpointed
 
 #: N-grams that occur at least so often come last in the common order, the most
@@ -98,7 +98,7 @@ def frequent_grams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     def by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for batch in batches:
+        for batch in in_parts(batches):
             for _, encoded in slices(batch.column("text").to_pylist()):
                 grams = shingles(Words(encoded).hashes, size)
                 held.append((grams >> np.uint64(32)).astype(np.uint32))
@@ -138,7 +138,7 @@ def first_grams(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, levels = known.value
-        for batch in batches:
+        for batch in in_parts(batches):
             rows, firsts, parts = [], [], []
             for grams in gram_sets(batch.column("text").to_pylist(), size):
                 n = len(grams)
@@ -345,13 +345,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = checkpointed(classes.join(groups, alike).select(
         "group", "class", "classes", "doc_id", *as_set))
 
-    # The first class of each group stands for its n-grams.
+    # The first class of each group stands for its n-grams.  These move once, whatever their number.
     heads = members.where("group = class").select("group", "doc_id", *as_set)
-    entries = checkpointed(described.join(bounded(heads), ["doc_id", *as_set]).select(
-        "group", F.explode("firsts").alias("gram")))
-    shared = checkpointed(entries.groupBy("gram").agg(
-        F.min("group").alias("leader"), F.max("group").alias("last")).where("leader < last"))
-    tied = entries.join(bounded(shared), "gram").select("leader", "group").distinct()
+    entries = described.join(bounded(heads), ["doc_id", *as_set]).select(
+        "group", F.explode("firsts").alias("gram"))
+    sharing = Window.partitionBy("gram")
+    tied = (entries.withColumns({"leader": F.min("group").over(sharing), "last": F.max("group").over(sharing)})
+            .where("leader < last").select("leader", "group").distinct())
     tied = tied.unionAll(members.where("classes > 1").select(F.col("group").alias("leader"),
                                                              "group")).distinct()
     units = checkpointed(tied.join(members.drop("classes"), "group").drop("group"))

@@ -61,6 +61,13 @@ def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, out
 
 
+def in_parts(batches: Iterator, rows: int = 512) -> Iterator:
+    """Cut Arrow batches, so that few of their texts become Python objects at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 class Words:
     """Words of a slice of texts: hashes, byte positions and the text of each.
 
