@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.llm.offsets import between, let, overlaps, pages, running
+
 #: Base patterns by kind, in reporting order.  They are possessive and start at the
 #: edge of a run, which finds the same spans in linear time.
 EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -51,24 +53,18 @@ VOTES = ("format", "list", "context")
 
 def _spans(text: Column, pattern: str, kind: str, when: Column, keep, base: bool) -> Column:
     """Start, kind, end and text of all matches, in code points, that ``keep`` accepts."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    rank = KINDS.index(kind)
-
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["between"])
-        end = start + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(
-            start.alias("start"), F.lit(rank).alias("kind"), end.alias("end"),
-            x["hit"].alias("hit"), F.lit(base).alias("base")))).alias("out"))
-
-    kind_of_span = "array<struct<start:int,kind:int,end:int,hit:string,base:boolean>>"
-    none = F.array().cast(kind_of_span)
-    found = F.aggregate(
-        F.filter(F.arrays_zip(between.alias("between"), hits.alias("hit")),
-                 lambda x: x["hit"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda x: x["out"])
-    return F.when(when, F.filter(found, lambda x: keep(x["hit"]))).otherwise(none)
+    parts = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(
+        text, F.lit(pattern), F.lit(0)).alias("hit")), lambda x: x["hit"].isNotNull())
+
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda x: F.length(x["between"]) + F.length(x["hit"]))
+        return F.zip_with(parts, running(sizes, lambda a, b: a + b), lambda x, at: F.struct(
+            (at + F.length(x["between"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
+            (at + F.length(x["between"]) + F.length(x["hit"])).alias("end"),
+            x["hit"].alias("hit"), F.lit(base).alias("base")))
+
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,hit:string,base:boolean>>")
+    return F.when(when, F.filter(let(parts, placed), lambda x: keep(x["hit"]))).otherwise(none)
 
 
 def _digits(hit: Column) -> Column:
@@ -82,7 +78,7 @@ def candidates(text: Column) -> Column:
     def always(hit: Column) -> Column:
         return hit.isNotNull()
 
-    base = F.concat(
+    base = F.array(
         _spans(text, EMAIL, "email", text.contains("@"), always, True),
         _spans(text, IP, "ip", digits, lambda h: h.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"), True),
         _spans(text, CARD, "card", digits, lambda h: F.length(_digits(h)).between(12, 19)
@@ -93,18 +89,13 @@ def candidates(text: Column) -> Column:
         _spans(text, WRITTEN_EMAIL, "email", text.rlike(r"[(\[]at[)\]]"), always, False),
         _spans(text, LOCAL_PHONE, "phone", digits, always, False),
         _spans(text, NATIONAL_ID, "id", digits, always, False))
-    return F.struct(base.alias("base"), loose.alias("loose"))
+    return let(base, lambda kinds: F.array_sort(F.concat(F.flatten(kinds), F.filter(
+        loose, lambda x: ~F.exists(kinds, lambda spans: overlaps(spans, x["start"], x["end"]))))))
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
-    """Add ``_found``: candidates with the votes and features that the model needs.
-
-    Looser candidates that overlap a base span are dropped.
-    """
+    """Add ``_found``: candidates with the votes and features that the model needs."""
     docs = docs.withColumn("_text", F.coalesce("text", F.lit("")))
-    docs = docs.withColumn("_both", candidates(F.col("_text")))
-    both = F.concat(F.col("_both.base"), F.filter("_both.loose", lambda x: ~F.exists(
-        "_both.base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))))
 
     def by_kind(patterns: dict[str, str], kind: Column, hit: Column) -> Column:
         out = F.lit(False)
@@ -112,19 +103,20 @@ def with_candidates(docs: DataFrame) -> DataFrame:
             out = F.when(kind == KINDS.index(name), hit.rlike(pattern)).otherwise(out)
         return out.cast("int")
 
-    def describe(x: Column) -> Column:
-        low = F.greatest(x["start"] - 30, F.lit(0))
-        before = F.col("_text").substr(low + 1, x["start"] - low)
-        after = F.col("_text").substr(x["end"] + 1, F.lit(1))
-        return F.struct(
-            x["start"], x["kind"], x["end"], x["base"],
+    def described(paged: Column, x: Column) -> Column:
+        after = between(paged, x["end"], x["end"] + 1)
+        return let(between(paged, F.greatest(x["start"] - 30, F.lit(0)), x["start"]), lambda before: F.struct(
+            x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"), x["base"].alias("base"),
             by_kind(STRICT, x["kind"], x["hit"]).alias("format"),
             by_kind(LISTED, x["kind"], x["hit"]).alias("list"),
             F.when(before.rlike(AGAINST), 0).when(before.rlike(FOR), 1).otherwise(-1).alias("context"),
             before.rlike(r"[\p{L}\p{N}]$").cast("int").alias("joined_before"),
-            after.rlike(r"[\p{L}\p{N}]").cast("int").alias("joined_after"))
+            after.rlike(r"[\p{L}\p{N}]").cast("int").alias("joined_after")))
 
-    return docs.withColumn("_found", F.transform(F.array_sort(both), describe)).drop("_text", "_both")
+    # Only texts with candidates are cut into pages.
+    return docs.withColumn("_found", let(candidates(F.col("_text")), lambda both: let(
+        pages(F.when(F.size(both) > 0, F.col("_text")).otherwise("")),
+        lambda paged: F.transform(both, lambda x: described(paged, x))))).drop("_text")
 
 
 FEATURES = {"kind": range(len(KINDS)), "format": (0, 1), "list": (0, 1), "context": (-1, 0, 1),
@@ -218,18 +210,15 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each span by its kind in brackets; overlapping spans become one."""
     marks = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-
-    def add(done: Column, x: Column) -> Column:
-        apart = x["start"] >= done["at"]
-        more = F.array(F.col("text").substr(done["at"] + 1, x["start"] - done["at"]),
-                       F.get(marks, x["kind"]))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"),
-                        F.when(apart, F.concat(done["out"], more)).otherwise(done["out"]).alias("out"))
-
-    masked = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), add,
-        lambda x: F.concat(F.array_join(x["out"], ""),
-                           F.col("text").substr(x["at"] + 1, F.length("text"))))
-    spans = personal_spans(docs)
-    return spans.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))
-                            ).select(*docs.columns)
+    ends = F.transform("_spans", lambda x: x["end"])
+
+    def masked(paged: Column) -> Column:
+        # A span that starts before an earlier one ends is part of that one.
+        return F.concat(F.array_join(F.zip_with("_spans", running(ends, F.greatest), lambda x, done: F.when(
+            x["start"] >= done, F.concat(between(paged, done, x["start"]), F.get(marks, x["kind"])))), ""),
+            between(paged, F.array_max(ends), F.length("text")))
+
+    spans = personal_spans(docs.select("text", F.struct("*").alias("_row")))
+    text = F.when(F.size("_spans") > 0, let(pages(F.col("text")), masked)).otherwise(F.col("text"))
+    return spans.select("_row", text.alias("text")).select(
+        *[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -117,6 +118,46 @@ def test_personal_data(spark):
     assert masked[3] == "pay [CARD] or call [PHONE]." and masked[2] is None and masked[5] == "1" * 9000
 
 
+def plain_base_spans(text):
+    """Base spans by the plain patterns, one kind after the other."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(hit):
+        return re.sub("[^0-9]", "", hit)
+
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda h: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda h: all(int(x) < 256 for x in h.split("."))),
+             (r"[0-9]([ -]?[0-9])+", lambda h: 12 <= len(digits(h)) <= 19 and luhn(digits(h))),
+             (r"\+[0-9][ ().0-9-]+[0-9]", lambda h: 9 <= len(digits(h)) <= 15)]
+    found = sorted((m.start(), kind, m.end()) for kind, (pattern, keep) in enumerate(kinds)
+                   for m in re.finditer(pattern, text) if keep(m[0]))
+    return [f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in found]
+
+
+def test_base_spans_match_plain_patterns(spark):
+    # Made-up texts of pieces that form all kinds, many of them broken; two are long.
+    rng = random.Random(9)
+    pieces = ["a", "é", "😀", "@", ".", "-", " ", "+", "(", "1", "25", "0", "4111 1111-1111 1111", "+49 (30) 123-4567",
+              "jo@ex.org", "10.0.0.7", "call 030 123 4567 ", "jo (at) ex (dot) com", "\n"]
+    texts = ["".join(rng.choices(pieces, k=k)) for k in [30] * 400 + [3000, 30000]]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    for r in personal_data.personal_data(docs).collect():
+        want = plain_base_spans(texts[r.doc_id])
+        assert hashlib.sha256(",".join(want).encode()).hexdigest() == r.base_sha256
+        assert set(want) <= set(r.spans.split(","))
+        assert r.n_email + r.n_ip + r.n_card + r.n_phone == len(want)
+
+
+def test_looser_spans_and_masks(spark):
+    # Made-up people and numbers beside numbers that are nobody's.
+    rows = [(f"{i}", f"phone (555) {100 + i}-4567, ssn 219-09-{1000 + i}, mail jo{i} (at) ex (dot) com; "
+             f"order 000-00-{1000 + i}", i) for i in range(50)]
+    docs = spark.createDataFrame(rows, "_spans string, text string, _text int")
+    want = [(a, f"phone [PHONE], ssn [ID], mail [EMAIL]; order {b.split()[-1]}", c) for a, b, c in rows]
+    assert sorted(map(tuple, personal_data.mask_personal_data(docs).collect())) == sorted(want)
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     item = "Tom has 12 apples and gives 5 apples to his sister before they walk home with their old dog"
     rows = [(1, f"so it goes. {item}. The end", None), (3, "nothing of the kind is here at all, just words", None),
