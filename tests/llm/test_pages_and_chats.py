@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.llm import chat, extraction, warc
@@ -22,7 +26,53 @@ def test_archive_round_trip(spark):
         assert got[page_id].digest == hashlib.sha1(data).hexdigest()
         assert got[page_id].payload_bytes == len(data)
         assert got[page_id].payload == (None if page_id == 1 else data)
+        assert got[page_id].url == pages[page_id - 1][1]
     assert (got[1].record_type, got[1].refers_to) == ("revisit", "2") and got[6].record_type == "response"
+    empty = fresh_work_dir(spark, "archive-test")
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert warc.read_archive(spark, empty).count() == 0
+
+
+def test_written_records_have_the_mandatory_fields(spark):
+    path = fresh_work_dir(spark, "archive-test")
+    pages = spark.createDataFrame([(1, "http://a/1", "x" * 70_000), (2, "http://a/2", "x" * 70_000)],
+                                  "page_id long, url string, html string")
+    warc.write_archive(pages, path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).collect()
+    heads = [head for f in files for head, _ in warc.records(warc.opened(f.content))]
+    assert sorted(h["warc-type"] for h in heads) == ["continuation", "continuation", "response", "revisit"]
+    assert len({h["warc-record-id"] for h in heads}) == 4
+    for head in heads:
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["warc-date"]) and head["content-length"]
+    revisit = next(h for h in heads if h["warc-type"] == "revisit")
+    assert revisit["warc-profile"].endswith("identical-payload-digest")
+    assert revisit["warc-refers-to-target-uri"] == "http://a/2"
+
+
+@pytest.mark.parametrize("name", ["crawl.warc.gz", "crawl.warc"])
+def test_archives_of_crawlers(spark, tmp_path, name):
+    # A made-up archive as crawlers write them: one gzip member for each record.
+    def record(kind, number, block, **fields):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", f"Content-Length:{len(block)}",
+                 *[f"WARC-{k.replace('_', '-')}: {v}" for k, v in fields.items()]]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    def digest(body):
+        return "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    head = b"HTTP/1.1 200 OK\r\ntransfer-encoding:chunked\r\n\r\n"
+    framed = b"3;x=y\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
+    made = [record("warcinfo", 0, b"software: none\r\n"), record("request", 1, b"GET / HTTP/1.1\r\n\r\n"),
+            record("response", 2, head + framed, Target_URI="http://a/", Payload_Digest=digest(framed)),
+            record("response", 3, head + b"plain", Target_URI="http://b/", Payload_Digest=digest(b"plain")),
+            record("revisit", 4, b"", Target_URI="http://a/", Payload_Digest=digest(b"abcde"), Refers_To="<urn:uuid:2>")]
+    pack = gzip.compress if name.endswith("gz") else bytes
+    (tmp_path / name).write_bytes(b"".join(map(pack, made)))
+    got = {r.page_id: r for r in warc.read_archive(spark, str(tmp_path)).collect()}
+    assert {k: r.payload for k, r in got.items()} == {
+        "urn:uuid:2": b"abcde", "urn:uuid:3": b"plain", "urn:uuid:4": None}
+    assert got["urn:uuid:4"].refers_to == "urn:uuid:2" and got["urn:uuid:3"].url == "http://b/"
+    assert got["urn:uuid:4"].digest == got["urn:uuid:2"].digest == hashlib.sha1(b"abcde").hexdigest()
 
 
 def test_chat_round_trip(spark):
