@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from ordersmith.functions.money import round_half_even, sum_as_double
 from ordersmith.operators.enrich import completed
+from ordersmith.session import checkpointed
 
 #: Number of customers in the top-spender report, and the churn window.
 TOP_K = 10
@@ -70,6 +71,18 @@ def product_sales(orders: DataFrame, products: DataFrame, keys: tuple[str, ...]
         *keys, *listed.columns, "revenue", "amounts", "orders", "last_order_date")
 
 
+def sales_by_each(orders: DataFrame, products: DataFrame, keys: tuple[str, ...],
+                  medians: DataFrame | None = None) -> dict[str, DataFrame]:
+    """:func:`product_sales` by each of several text columns, from one pass over the orders.
+
+    The sums are stored, so reports that share them read no order again.
+    """
+    by = F.explode(F.array(*[F.struct(F.lit(k).alias("by"), F.col(k).alias("value")) for k in keys]))
+    each = completed(orders).select("*", by.alias("_by")).select("*", "_by.by", "_by.value")
+    stored = checkpointed(product_sales(each, products, ("by", "value"), medians))
+    return {k: stored.where(F.col("by") == k).drop("by").withColumnRenamed("value", k) for k in keys}
+
+
 def _revenue() -> Column:
     return F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL_TYPE)
 

@@ -259,8 +259,10 @@ def sort_top_customers(spark: SparkSession, base_dir: str, sort_column: str = "t
 def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline dashboard figures."""
     t = Landing(spark, base_dir)
-    monthly = reports.monthly_revenue_exact(t.sales("order_year_month"))
-    return explore.dashboard_kpis(monthly, t.top)
+    sales = reports.sales_by_each(t.parsed_orders, t.products, ("order_year_month", "customer_id"), t.medians)
+    return explore.dashboard_kpis(
+        reports.monthly_revenue_exact(sales["order_year_month"]),
+        reports.top_customers(sales["customer_id"], t.parsed_orders, t.clean_customers))
 
 
 # ----------------------------------------------------------------- audits

@@ -68,5 +68,5 @@ def typed_customer_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landing_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landing-file manifest with null tokens removed."""
-    return apply_null_tokens(read_landing(spark, base_dir, "landing_files"))
+    """The landing-file manifest as stored, since a file may be named like a null token."""
+    return read_landing(spark, base_dir, "landing_files")
