@@ -54,21 +54,25 @@ def order_delivery_order() -> list[Column]:
         F.desc_nulls_last(c) for c in ("customer_id", "product", "amount", "order_date", "status")]
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """The latest delivered row of each order id; rows without one are left out."""
-    return latest_per_key(orders.where(F.col("order_id").isNotNull()), "order_id",
+def current_orders(orders: DataFrame, *within: str) -> DataFrame:
+    """The latest delivered row of each order id; rows without one are left out.
+
+    With column names in ``within``, the latest for each of their values.
+    """
+    return latest_per_key(orders.where(F.col("order_id").isNotNull()), ["order_id", *within],
                           order_delivery_order())
 
 
-def customer_records(customer_values: DataFrame) -> DataFrame:
+def customer_records(customer_values: DataFrame, *within: str) -> DataFrame:
     """Rows that were their customer's record at some instant.
 
     The record is the row that cleaning would keep among all that arrived until then.
-    Other rows never become one, however many rows are added later.
+    Other rows never become one, however many rows are added later.  With column names
+    in ``within``, each of their values has records of its own.
     """
     # In a struct, nulls are the lowest values, as the preference asks for.
     rank = F.struct("signup_date", "received_at", "source_file", "name", "email", "region")
-    so_far = Window.partitionBy("customer_id").orderBy("received_at")
+    so_far = Window.partitionBy("customer_id", *within).orderBy("received_at")
     return (customer_values.where(F.col("customer_id").isNotNull())
             .withColumn("_rank", rank).withColumn("_best", F.max("_rank").over(so_far))
             .where(F.col("_rank") == F.col("_best")).drop("_rank", "_best").distinct())

@@ -1,10 +1,13 @@
-"""Keep current tables up to date by merging landed files one after another.
+"""Keep current tables up to date by merging landed files in order.
 
 A merged table is partitioned by source file.  Merging a file writes only the rows of it
 that can matter, such as the winning row of each key, and replaces the file's own
 partition.  Readers pick the winners among all files.  The winners don't depend on how
 rows are grouped, so merging a file twice, late or after a stopped run gives the same
 table as merging all files once in order, and no merge rewrites what others stored.
+
+Files that wait for their merge are taken in landing order, many in one job, since a job
+for each would take longer than the work in it.  Each file still gets winners of its own.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from ordersmith.operators.cleaning import (CLEAN_CUSTOMER_COLUMNS, customer_vers
 from ordersmith.operators.history import current_orders, customer_records, record_versions
 from ordersmith.sources.landing import typed_customers, typed_orders
 
+#: Files merged by one job, at most; a stopped run repeats no more than these.
+FILES_PER_JOB = 1000
+
 
 def stored_by_file(rows: DataFrame, path: str) -> DataFrame:
     """Store delivered rows in one partition per source file, so that a merge reads only its own."""
@@ -43,24 +49,27 @@ def landed_files(manifest: DataFrame, rows: DataFrame) -> list[str]:
 
 def merge_rows(rows: DataFrame, table_dir: str) -> None:
     """Replace the partitions of the files that delivered ``rows``; leave all others."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(table_dir))
 
 
 def merge_files(files: Sequence[str], rows: DataFrame, table_dir: str,
-                winners: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> DataFrame:
+                winners: Callable[..., DataFrame], stop_after: int | None = None) -> DataFrame:
     """Merge ``files`` in order, skipping those the table has; return the winning rows.
 
-    ``rows`` are cleaned rows of all files.  ``winners`` picks those that count; picking
-    among the picks of parts must give the same as picking among all rows.
-    ``stop_after`` ends the call after that many merges.
+    ``rows`` are cleaned rows of all files.  ``winners`` picks those that count, also
+    within each value of the columns named after the rows; picking among the picks of
+    parts must give the same as picking among all rows.  ``stop_after`` ends the call
+    after that many files.
     """
     spark, schema = rows.sparkSession, winners(rows).schema
     merge_rows(spark.createDataFrame([], schema), table_dir)  # so that a new table can be read
     stored = spark.read.schema(schema).parquet(table_dir)
     done = {r["source_file"] for r in stored.select("source_file").distinct().collect()}
-    for file in [f for f in files if f not in done][:stop_after]:
-        merge_rows(winners(rows.where(F.col("source_file") == file)), table_dir)
+    waiting = [f for f in files if f not in done][:stop_after]
+    for first in range(0, len(waiting), FILES_PER_JOB):
+        landed = rows.where(F.col("source_file").isin(waiting[first:first + FILES_PER_JOB]))
+        merge_rows(winners(landed, "source_file"), table_dir)
     return winners(spark.read.schema(schema).parquet(table_dir)).select(*schema.names)
 
 
@@ -69,9 +78,9 @@ def _customer_values(raw_customers: DataFrame) -> DataFrame:
     return rows.withColumn("is_valid_email", is_valid_email("email"))
 
 
-def customer_winners(rows: DataFrame) -> DataFrame:
-    """Per customer id the version that the cleaning rules prefer."""
-    return latest_per_key(rows, "customer_id", customer_version_order()).select(
+def customer_winners(rows: DataFrame, *within: str) -> DataFrame:
+    """Per customer id, and ``within`` columns if any, the version that the cleaning rules prefer."""
+    return latest_per_key(rows, ["customer_id", *within], customer_version_order()).select(
         *CLEAN_CUSTOMER_COLUMNS)
 
 

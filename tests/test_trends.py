@@ -106,3 +106,19 @@ def test_upserts_stopped_repeated_and_late_give_the_same_table(spark):
     for _ in range(2):
         got = upserts.order_status_upsert_run(raw, names, table)
         assert {(r["order_id"], r["status"]) for r in got.collect()} == {("1", "completed"), ("2", "pending")}
+
+
+def test_waiting_files_are_merged_together(spark, monkeypatch):
+    """Jobs must not grow with the number of small files."""
+    day = dt.datetime(2024, 1, 1)
+    rows = [(str(i % 3), "a", "pen", str(i), "2024-01-01", "pending", f"f{i}", day + dt.timedelta(days=i % 5))
+            for i in range(7)]
+    merges, merge = [], upserts.merge_rows
+    monkeypatch.setattr(upserts, "merge_rows", lambda *args: merges.append(args) or merge(*args))
+    table = fresh_work_dir(spark, "upsert-test")
+    got = upserts.order_status_upsert_run(
+        spark.createDataFrame(rows, RAW_ORDER_SCHEMA), [f"f{i}" for i in range(7)], table)
+    assert {(r.order_id, r.source_file) for r in got.collect()} == {("0", "f3"), ("1", "f4"), ("2", "f2")}
+    assert len(merges) == 2  # the empty table, then all files
+    assert {r[0] for r in spark.read.parquet(table).select("source_file").distinct().collect()} == {
+        f"f{i}" for i in range(7)}
