@@ -66,6 +66,22 @@ def test_versions_do_not_depend_on_merges(spark):
     assert versions(upserts.customer_versions_run(stored, files, f"{work}/shuffled")) == want
 
 
+def merges_of(run, spark, monkeypatch) -> tuple[int, list]:
+    """How often ``run`` writes to its table for five waiting files, and its rows."""
+    merges, merge = [], upserts.merge_rows
+    monkeypatch.setattr(upserts, "merge_rows", lambda *args: merges.append(args) or merge(*args))
+    rows = deliveries(4)
+    found = run(spark.createDataFrame(rows, RAW_CUSTOMER_SCHEMA), sorted({r[5] for r in rows}),
+                fresh_work_dir(spark, "versions-test")).collect()
+    return len(merges), found
+
+
+def test_waiting_customer_files_share_a_merge(spark, monkeypatch):
+    merges, found = merges_of(upserts.customer_upsert_run, spark, monkeypatch)
+    assert merges == 2  # the empty table, then all files
+    assert len(found) == len({r.customer_id for r in found}) == 5  # one of them without an id
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], RAW_CUSTOMER_SCHEMA)
     for run in (upserts.customer_versions_run, upserts.customer_upsert_run):
