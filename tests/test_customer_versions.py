@@ -82,6 +82,13 @@ def test_waiting_customer_files_share_a_merge(spark, monkeypatch):
     assert len(found) == len({r.customer_id for r in found}) == 5  # one of them without an id
 
 
+def test_waiting_versions_share_a_merge(spark, monkeypatch):
+    merges, found = merges_of(upserts.customer_versions_run, spark, monkeypatch)
+    assert merges == 2
+    assert {(r.customer_id, r.name, r.email, r.valid_from, r.valid_to) for r in found} == {
+        (v[0], v[1], v[2], v[4], v[5]) for v in plain_versions(deliveries(4))}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], RAW_CUSTOMER_SCHEMA)
     for run in (upserts.customer_versions_run, upserts.customer_upsert_run):
