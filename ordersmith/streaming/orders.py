@@ -25,8 +25,13 @@ from ordersmith.schemas import RAW_ORDER_SCHEMA
 from ordersmith.sources.landing import typed_orders
 
 
+#: Files taken by one micro-batch, at most.  Each batch plans its query, sends the catalog
+#: to all tasks and stores its state anew, so waiting files are better read together.
+FILES_PER_BATCH = 1000
+
+
 def read_landing_stream(spark: SparkSession, source: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw order rows from landing files, oldest file first."""
     return (spark.readStream.schema(RAW_ORDER_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))

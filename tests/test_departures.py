@@ -11,7 +11,8 @@ from ordersmith.plans.storage import committed
 from ordersmith.schemas import RAW_ORDER_SCHEMA
 from ordersmith.session import fresh_work_dir
 from ordersmith.sources.files import read_csv, write_csv
-from ordersmith.streaming.orders import read_order_dedup, start_order_dedup
+from ordersmith.streaming.orders import (read_landing_stream, read_order_dedup, start_clean_orders,
+                                         start_order_dedup)
 
 
 def test_csv_keeps_backslash_texts_apart_from_nulls(spark):
@@ -43,3 +44,14 @@ def test_stream_keeps_late_records_and_no_repeats(spark):
     got = {r["order_id"]: r["received_at"] for r in read_order_dedup(spark, f"{base}/out").collect()}
     assert got == {"o1": dt.datetime(2024, 1, 1), "o2": dt.datetime(2024, 2, 28),
                    "o3": dt.datetime(2024, 1, 10)}
+
+
+def test_waiting_files_share_a_stream_batch(spark):
+    base = fresh_work_dir(spark, "stream-test")
+    for k in range(4):
+        row = (f"o{k}", "c", "p", "1", "2024-01-01", "done", "f", dt.datetime(2024, 1, 1))
+        spark.createDataFrame([row], RAW_ORDER_SCHEMA).coalesce(1).write.parquet(f"{base}/in/{k}")
+    start_clean_orders(read_landing_stream(spark, f"{base}/in/*"), f"{base}/out",
+                       f"{base}/checkpoint").awaitTermination()
+    assert {r["order_id"] for r in spark.read.parquet(f"{base}/out").collect()} == {"o0", "o1", "o2", "o3"}
+    assert spark.read.text(f"{base}/checkpoint/commits").select("_metadata.file_name").distinct().count() == 1
