@@ -29,6 +29,10 @@ CSV_OPTIONS = {
 }
 
 
+#: A CSV file with quoted line breaks is read by one task, so no file gets more rows.
+ROWS_PER_FILE = 500_000
+
+
 def escape_backslashes(df: DataFrame) -> DataFrame:
     """Put a backslash before every text that starts with one."""
     return df.select(*[
@@ -37,15 +41,18 @@ def escape_backslashes(df: DataFrame) -> DataFrame:
         else F.col(f.name) for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as header CSV into a new folder ``path``.
 
     ``single_file`` gathers the rows into one file; use it only for reports
     whose size is bounded (a top-k table, one row per month or category).
+    Files with more than ``rows_per_file`` rows are split.
     """
     out = escape_backslashes(df)
     out = out.coalesce(1) if single_file else out
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    (out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+     .options(**CSV_OPTIONS).csv(path))
 
 
 def _restore(column: str, dtype):

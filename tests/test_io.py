@@ -39,6 +39,14 @@ def test_csv_round_trip_keeps_values(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_large_csv_outputs_are_split(spark):
+    out = f"{tempfile.mkdtemp()}/split"
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line\n', id) AS text")
+    files.write_csv(rows, out, rows_per_file=300)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 4
+    assert sorted(files.read_csv(spark, out, rows.schema).collect()) == rows.collect()
+
+
 def test_json_records_keep_nulls(spark):
     df = spark.createDataFrame([("a", None, 1.5)], "k string, v string, x double")
     rec = files.json_records("r", df).collect()[0]
