@@ -1,8 +1,8 @@
 """Read folders of raw CSV files whose headers differ from file to file.
 
 Spark binds CSV columns by position and takes the names from one file, so files with
-another column order would swap their values.  Here the header of every file is read
-first; files with equal headers are scanned together, and the scans are joined by name.
+another column order would swap their values.  Here the headers of all files are compared
+first, in one job; files with equal headers are scanned together, and the scans are joined by name.
 Fields may hold quotes (doubled), commas, backslashes and line breaks; a header is one line.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +29,34 @@ RAW_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-#: Headers read at the same time; each takes one small job.
-HEADER_READERS = 16
-
 
 class MissingColumnsError(InputError):
     """A file has no column for a declared field."""
 
 
-def files_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their column names, in the order of the header."""
-    def header(file: str) -> tuple[str, ...]:
-        first = spark.read.text(file).first()["value"].lstrip("\ufeff")
-        return tuple(name.strip() for name in next(csv.reader([first])))
+def as_pattern(path: str) -> str:
+    """``path`` with characters escaped that would select several files."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files below ``path`` that aren't empty, by their column names in the order of the header.
+
+    One scan hashes the first line of every file; only one file of each hash is opened again.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file"), F.xxhash64("value").alias("line"),
+                     F.monotonically_increasing_id().alias("at")))
+    alike = defaultdict(list)
+    for row in lines.groupBy("file").agg(F.min_by("line", "at").alias("line")).collect():
+        alike[row["line"]].append(as_pattern(unquote(row["file"])))
 
     groups = defaultdict(list)
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        for file, names in zip(files, pool.map(header, files)):
-            groups[names].append(file)
-    return groups
+    for same in alike.values():
+        first = spark.read.text(same[0]).first()["value"].lstrip("\ufeff")
+        groups[tuple(name.strip() for name in next(csv.reader([first])))] += same
+    return {names: sorted(group) for names, group in groups.items()}
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -58,14 +67,11 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataF
     other files.  A folder that is missing, holds only empty files or only headers stops
     with an error of its own.
     """
-    # Names may hold characters that would select several files.
-    files = [re.sub(r"([\[\]{}*?\\])", r"\\\1", file)
-             for file, size in input_files(spark, path) if size]
-    if not files:
+    if not any(size for _, size in input_files(spark, path)):
         raise EmptyInputError(f"input {path} is empty")
     declared = [f.name for f in schema.fields]
     scans, extra = [], set()
-    for names, group in sorted(files_by_header(spark, files).items()):
+    for names, group in sorted(files_by_header(spark, path).items()):
         missing = set(declared) - set(names)
         if missing:
             raise MissingColumnsError(f"{group[0]} lacks columns {sorted(missing)}")

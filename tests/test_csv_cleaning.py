@@ -11,7 +11,7 @@ import pytest
 
 from ordersmith.plans.jobs import read_cleaned, run_csv_cleaning_job
 from ordersmith.schemas import RAW_ORDER_SCHEMA
-from ordersmith.sources.csv_folders import MissingColumnsError, read_csv_folder
+from ordersmith.sources.csv_folders import MissingColumnsError, files_by_header, read_csv_folder
 from ordersmith.sources.files import json_records
 from ordersmith.sources.guard import EmptyInputError, MissingInputError, NoRowsInputError
 
@@ -89,3 +89,16 @@ def test_json_records_keep_nulls(spark):
     got = [(r.report, json.loads(r.record)) for r in json_records("regions", report).collect()]
     assert got == [("regions", {"region": "North", "churned": None, "x": 1.5}),
                    ("regions", {"region": None, "churned": True, "x": None})]
+
+
+def test_headers_are_read_together(spark, tmp_path):
+    names = [f"100% é+{i} [{i}]" for i in range(40)]
+    path = folder(tmp_path / "orders", **{name: ORDERS_A if i % 2 else ORDERS_B for i, name in enumerate(names)})
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=-1)
+    groups = files_by_header(spark, path)
+    assert max(jobs(), default=-1) - before < 20
+    found = {header[0]: sorted(file.rsplit("/", 1)[1] for file in files) for header, files in groups.items()}
+    escaped = [name.replace("[", "\\[").replace("]", "\\]") + ".csv" for name in names]
+    assert found == {"order_id": sorted(escaped[1::2]), "status": sorted(escaped[::2])}
+    assert read_csv_folder(spark, path, RAW_ORDER_SCHEMA).count() == 20 * 3 + 20 * 2
