@@ -2,9 +2,10 @@
 
 Each page becomes a list of text lines, one per block.  Parts that are never main
 text, such as menus, forms or adverts, are left out by their tag, class or role.
-If a page marks its article, the article's lines are the result.  Otherwise the page
-is compared with one that is near by address on the same host: lines that both share
-in the same order are the site's frame and are deleted.
+Then every page is compared with others that are near by address on the same host.
+Lines that it shares with another page in the same order are the site's frame and are
+deleted.  A page that marks its article keeps the lines in it, except for notices with
+which all near articles open or close.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.llm.tables import bounded, numbered
+from ordersmith.llm.tables import numbered
 from ordersmith.session import checkpointed, fresh_work_dir
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
@@ -128,13 +130,13 @@ def page_lines(page: str) -> list[tuple[bool, str]]:
     return lines
 
 
-def shared_lines(page: list[str], other: list[str]) -> set[int]:
+def shared_lines(page: list[int], other: list[int]) -> set[int]:
     """Places in ``page`` of a longest common subsequence with ``other``.
 
     The n-th occurrence of a line is aligned with its n-th occurrence only.
     """
-    def numbered(lines: list[str]) -> list[tuple[str, int]]:
-        seen: Counter[str] = Counter()
+    def numbered(lines: list[int]) -> list[tuple[int, int]]:
+        seen: Counter[int] = Counter()
         out = []
         for line in lines:
             seen[line] += 1
@@ -161,20 +163,47 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
 OWN_PART = 0.2
 #: So many addresses to each side are tried until one has other text.
 NEIGHBOURS = 2
+#: Notices repeated in articles are at most this part of an article's text ...
+NOTICE_PART = 0.2
+#: ... and stand in at least so many near articles, and in all of those compared.
+NOTICE_ARTICLES = 3
 
 
-def without_frame(page: list[str], others: list[list[str]]) -> list[str]:
-    """Lines of ``page`` that the first of ``others`` with mostly other text lacks.
+def frame_lines(page: list[int], sizes: list[int], others: list[list[int]]) -> set[int]:
+    """Places of lines that ``page`` shares with the first of ``others`` with mostly other text.
 
-    A page with copies only keeps all its lines.
+    A page with copies only has none.
     """
-    size = sum(map(len, page))
     for other in others:
         shared = shared_lines(page, other)
-        own = [line for i, line in enumerate(page) if i not in shared]
-        if sum(map(len, own)) >= OWN_PART * size:
-            return own
-    return page
+        if sum(size for i, size in enumerate(sizes) if i not in shared) >= OWN_PART * sum(sizes):
+            return shared
+    return set()
+
+
+def notice_lines(article: list[int], sizes: list[int], others: list[list[int]]) -> set[int]:
+    """Places of lines with which ``article`` and all ``others`` with other text open or close.
+
+    Shared lines between an article's own ones, such as headings, belong to it.
+    """
+    shared = [shared_lines(article, other) for other in others]
+    shared = [places for places in shared if sum(sizes[i] for i in places) <= NOTICE_PART * sum(sizes)]
+    if len(shared) < NOTICE_ARTICLES:
+        return set()
+    common = set.intersection(*shared)
+    ends = range(len(article)), range(len(article) - 1, -1, -1)
+    return {i for end in ends for i in takewhile(common.__contains__, end)}
+
+
+def repeated_lines(page: list[int], sizes: list[int], inside: list[bool],
+                   others: list[tuple[list[int], list[bool]]]) -> set[int]:
+    """Places of the lines of a page that comparing it with ``others`` shows to be no main text."""
+    if not any(inside):
+        return frame_lines(page, sizes, [lines for lines, _ in others])
+    places = [i for i, flag in enumerate(inside) if flag]
+    articles = [list(compress(lines, flags)) for lines, flags in others if any(flags)]
+    found = notice_lines([page[i] for i in places], [sizes[i] for i in places], articles)
+    return {places[i] for i in found}
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -197,49 +226,61 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return rows.mapInArrow(parse, f"{fields}, lines array<string>, inside array<boolean>")
 
 
-def _differenced(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of pages without an article, by their neighbours."""
-    open_pages = pages.where(~F.exists("inside", lambda x: x))
-    hosts = checkpointed(open_pages.select("host").distinct())
-    near = pages.join(bounded(hosts), "host", "left_semi")
+def _repeated(parsed: DataFrame) -> DataFrame:
+    """``repeated``: places of repeated lines, by ``host``, ``path`` and ``lines_hash``; pages without any are left out.
+
+    Only hashes of lines are moved.
+    """
     # One page stands for all with its path, which are often the same page again.
-    paths = numbered(near.groupBy("host", "path").agg(F.min(F.struct("page_id", "lines")).alias("page")),
+    paths = numbered(parsed.groupBy("host", "path").agg(F.min(F.struct("page_id", "marks", "inside")).alias("page")),
                      "host", "path")
     steps = sorted((d for d in range(-NEIGHBOURS, NEIGHBOURS + 1) if d), key=lambda d: (abs(d), d))
     reached = F.array(*[F.struct((F.col("number") - d).alias("number"), F.lit(i).alias("turn"))
                         for i, d in enumerate(steps)])
-    others = (paths.select("host", F.inline(reached), "page.lines").groupBy("host", "number")
-              .agg(F.sort_array(F.collect_list(F.struct("turn", "lines"))).alias("others")))
-    pairs = (open_pages.join(paths.select("host", "path", "number"), ["host", "path"])
-             .join(others, ["host", "number"], "left").select("page_id", "url", "lines", "others.lines"))
-    pairs = pairs.toDF("page_id", "url", "lines", "others")
+    others = (paths.select("host", F.inline(reached), "page.marks", "page.inside").groupBy("host", "number")
+              .agg(F.sort_array(F.collect_list(F.struct("turn", "marks", "inside"))).alias("others")))
+    # The lines of neighbours are the largest part, so pages come to them.
+    pairs = (parsed.select("host", "path", "lines_hash", "marks", "sizes", "inside")
+             .join(paths.select("host", "path", "number"), ["host", "path"])
+             .join(others, ["host", "number"])
+             .select("host", "path", "lines_hash", "marks", "sizes", "inside", "others"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                texts = [" ".join(without_frame(lines, others or [])) for lines, others in zip(
-                    part.column("lines").to_pylist(), part.column("others").to_pylist())]
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(texts, pa.string())],
-                                                 ["page_id", "url", "text"])
+                found = [sorted(repeated_lines(marks, sizes, inside, [(o["marks"], o["inside"]) for o in others]))
+                         for marks, sizes, inside, others in zip(*(c.to_pylist() for c in part.columns[3:]))]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(found, pa.list_(pa.int32()))],
+                                                 ["host", "path", "lines_hash", "repeated"])
+
+    found = pairs.mapInArrow(compare, "host string, path string, lines_hash long, repeated array<int>")
+    return found.where(F.size("repeated") > 0).dropDuplicates(["host", "path", "lines_hash"])
+
 
-    kind = pairs.schema["page_id"].dataType.simpleString()
-    return pairs.mapInArrow(compare, f"page_id {kind}, url string, text string")
+#: Repeated lines may be sent to all tasks if they take at most about so many bytes.
+BROADCAST_BYTES = 50_000_000
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
-    A page without an article is compared with the nearest other paths of its host in
-    alphabetical order, whatever the partitions.  A null page gives an empty text.  Pages
-    without an address form a host of their own.
+    A page is compared with the nearest other paths of its host in alphabetical order,
+    whatever the partitions.  A null page gives an empty text.  Pages without an address
+    form a host of their own.
     """
     spark = pages.sparkSession
     path = fresh_work_dir(spark, "page-lines")
     _parsed(pages).write.parquet(path)
-    parsed = spark.read.parquet(path)
+    parsed = spark.read.parquet(path).withColumns({
+        "lines_hash": F.xxhash64("lines", "inside"), "marks": F.transform("lines", lambda line: F.xxhash64(line)),
+        "sizes": F.transform("lines", F.length)})
+    repeated = checkpointed(_repeated(parsed))
+    size = repeated.agg(F.sum(F.length("host") + F.length("path") + 4 * F.size("repeated") + 50)).first()[0] or 0
+    found = parsed.join(F.broadcast(repeated) if size <= BROADCAST_BYTES else repeated,
+                        ["host", "path", "lines_hash"], "left")
     marked = F.exists("inside", lambda x: x)
-    article = F.filter("lines", lambda line, i: F.col("inside")[i])
-    found = parsed.where(marked).select("page_id", "url", F.array_join(article, " ").alias("text")).unionByName(
-        _differenced(parsed))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    kept = F.filter("lines", lambda line, i: (F.col("inside")[i] | ~marked) & ~F.coalesce(
+        F.array_contains("repeated", i), F.lit(False)))
+    return found.select("page_id", "url", F.array_join(kept, " ").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))

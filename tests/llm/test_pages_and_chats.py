@@ -124,3 +124,22 @@ def test_frames_are_found_by_comparing_pages_of_a_host(spark):
     alone = [(1, "http://a/1", frame.format("<p>Text"), None), (2, "http://a/2", frame.format("<p>Text"), None)]
     assert set(texts_of(spark, alone).values()) == {"Site name Menu one Menu two Text All rights kept"}
     assert texts_of(spark, []) == {}
+
+
+def test_notices_in_articles_are_found_by_comparing_pages_of_a_host(spark):
+    # Articles made up for this test.  All have a heading in common, most also a closing notice.
+    def article(i, end="<p>Subscribe now"):
+        own = " ".join(f"w{i}x{k}" for k in range(20))
+        return f"<nav>Menu</nav><article><h1>Title {i}</h1><h2>Summary</h2><p>{own}{end}</article>", own
+
+    made = {i: article(i) for i in range(8)} | {8: article(8, "<p>The end")}
+    pages = [(i, f"http://a/{i}", page, None) for i, (page, _) in made.items()]
+    # Copies of one article and an article without others are kept whole.
+    pages += [(20 + i, f"http://b/{i}", made[0][0], None) for i in range(6)] + [(30, "http://c/", made[0][0], None)]
+    whole = f"Title 0 Summary {made[0][1]} Subscribe now"
+    want = {i: f"Title {i} Summary {own}" for i, (_, own) in made.items()}
+    want |= {i: whole for i in (*range(20, 26), 30)} | {8: want[8] + " The end"}
+    # Ends of a host have too few neighbours, and neighbours of the last page differ in their end.
+    want |= {i: want[i] + " Subscribe now" for i in (0, 6, 7)}
+    for partitions in (1, 8):
+        assert texts_of(spark, pages, partitions) == want
