@@ -64,10 +64,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with equal texts, of which the one with the largest id stays.
 
-    The index keeps what it saw first, so the upper half of the ids is added first.
+    The index keeps what it saw first, so the upper half of the ids is added first.  It has
+    a bucket for each shuffle partition, so that every task writes one file.
     """
     digests = exact_copies.text_digests(table(spark, folder, "documents"))
-    index = exact_copies.DigestIndex(spark, fresh_work_dir(spark, "text-digests"))
+    index = exact_copies.DigestIndex(spark, fresh_work_dir(spark, "text-digests"),
+                                     int(spark.conf.get("spark.sql.shuffle.partitions")))
     middle = digests.agg((F.min("doc_id") + F.max("doc_id")) / 2).first()[0]
     upper = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
     for part in (digests.where(upper), digests.where(~upper)):

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from ordersmith.llm.exact_copies import DigestIndex, mark_copies, text_digests
+from ordersmith.llm.queries import find_exact_copies
 from ordersmith.session import fresh_work_dir
 
 SCHEMA = "doc_id long, text string, keep_id string, digest string"  # extra columns with clashing names
@@ -53,6 +54,16 @@ def test_lookup_does_not_move_the_index(spark):
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_index_has_one_file_for_each_shuffle_partition(spark, monkeypatch):
+    folder = fresh_work_dir(spark, "copies-test")
+    spark.range(500).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text")).write.parquet(
+        f"{folder}/documents.parquet")
+    monkeypatch.setattr("ordersmith.llm.queries.fresh_work_dir", lambda *_: f"{folder}/index")
+    assert find_exact_copies(spark, folder).count() == 500
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(spark.read.parquet(f"{folder}/index").inputFiles()) == 2 * partitions  # two deliveries
+
+
 def test_empty_table(spark):
     digests = text_digests(spark.createDataFrame([], "doc_id long, text string"))
     index = DigestIndex(spark, fresh_work_dir(spark, "copies-test"), buckets=2)
