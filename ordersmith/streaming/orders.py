@@ -93,7 +93,7 @@ def start_category_revenue(raw: DataFrame, products: DataFrame, table_dir: str,
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each business record once, as first delivered; works on streams and tables.
+    """Each business record once, as first delivered.
 
     Records are told apart by all business columns, with nulls equal.  The earliest
     ``(received_at, source_file)`` wins, however late it comes.
@@ -106,14 +106,26 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 def start_order_dedup(raw: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Append every record to ``out_dir`` when it first comes, or comes from earlier.
 
-    The state keeps every record, since a repeat may come at any time; for large
-    histories use Spark's RocksDB state store.  A batch that is repeated after a stop
-    may append its rows again, which ``read_order_dedup`` evens out.
+    What ``out_dir`` holds is the memory of the records seen: each batch is grouped with
+    it, on disk where memory is short.  So a batch that is repeated after a stop, or read
+    again with a new checkpoint, appends nothing twice.
     """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(out_dir)
+    spark = raw.sparkSession
+    spark.createDataFrame([], RAW_ORDER_SCHEMA).write.mode("ignore").parquet(out_dir)
 
-    return (first_arrivals(raw).writeStream.outputMode("update").foreachBatch(store)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.sparkSession.read.schema(RAW_ORDER_SCHEMA).parquet(out_dir)
+        arrival = F.struct("received_at", "source_file")
+        rows = (batch.select("*", arrival.alias("arrival"), F.lit(None).cast(
+                    "struct<received_at:timestamp,source_file:string>").alias("stored"))
+                .unionByName(seen.select("*", arrival.alias("arrival"), arrival.alias("stored"))))
+        first = rows.groupBy(*ORDER_BUSINESS_COLUMNS).agg(
+            F.min("arrival").alias("first"), F.min("stored").alias("stored"))
+        (first.where(~F.col("first").eqNullSafe(F.col("stored")))
+         .select("*", "first.*").select(*RAW_ORDER_SCHEMA.names)
+         .write.mode("append").parquet(out_dir))
+
+    return (raw.writeStream.foreachBatch(store)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

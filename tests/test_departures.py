@@ -55,3 +55,14 @@ def test_waiting_files_share_a_stream_batch(spark):
                        f"{base}/checkpoint").awaitTermination()
     assert {r["order_id"] for r in spark.read.parquet(f"{base}/out").collect()} == {"o0", "o1", "o2", "o3"}
     assert spark.read.text(f"{base}/checkpoint/commits").select("_metadata.file_name").distinct().count() == 1
+
+
+def test_records_read_again_are_not_stored_again(spark):
+    base = fresh_work_dir(spark, "stream-test")
+    rows = [(f"o{k % 3}", None, "p", "1", "2024-01-01", "done", "f", dt.datetime(2024, 1, 1 + k)) for k in range(6)]
+    spark.createDataFrame(rows, RAW_ORDER_SCHEMA).write.parquet(f"{base}/in")
+    for checkpoint in ("first", "second"):
+        start_order_dedup(read_landing_stream(spark, f"{base}/in"), f"{base}/out",
+                          f"{base}/{checkpoint}").awaitTermination()
+    stored = spark.read.parquet(f"{base}/out").collect()
+    assert sorted((r.order_id, r.received_at.day) for r in stored) == [("o0", 1), ("o1", 2), ("o2", 3)]
