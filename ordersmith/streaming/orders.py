@@ -29,6 +29,9 @@ from ordersmith.sources.landing import typed_orders
 #: to all tasks and stores its state anew, so waiting files are better read together.
 FILES_PER_BATCH = 1000
 
+#: Tasks that share the rows of one product when they are matched to the catalog.
+PRODUCT_SLICES = 8
+
 
 def read_landing_stream(spark: SparkSession, source: str,
                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -82,10 +85,17 @@ def start_category_revenue(raw: DataFrame, products: DataFrame, table_dir: str,
 
     Streamed rows are matched to the static catalog by exact product name;
     each matching catalog row counts once, unmatched rows not at all.
+
+    Both sides are shuffled, since a catalog may be too large to send to every task.
+    Stream joins are not split by size while they run, so the rows of each product are
+    dealt out to ``PRODUCT_SLICES`` tasks.
     """
-    catalog = products.select("product_name", "category").where(F.col("category").isNotNull())
-    matched = completed(clean_order_stream(raw)).join(
-        catalog, F.col("product") == F.col("product_name"))
+    catalog = (products.select("product_name", "category").where(F.col("category").isNotNull())
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SLICES - 1)))))
+    orders = completed(clean_order_stream(raw)).withColumn(
+        "slice", F.pmod(F.xxhash64("order_id", "received_at"), F.lit(PRODUCT_SLICES)).cast("int"))
+    matched = orders.join(catalog.hint("merge"), (F.col("product") == F.col("product_name"))
+                          & (F.col("slice") == F.col("part")))
     totals = (matched.groupBy("category")
               .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total_revenue"),
                    F.count("order_id").alias("order_count")))

@@ -7,12 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ordersmith.plans.storage import committed
+from ordersmith.plans.storage import committed, read_current
 from ordersmith.schemas import RAW_ORDER_SCHEMA
 from ordersmith.session import fresh_work_dir
 from ordersmith.sources.files import read_csv, write_csv
-from ordersmith.streaming.orders import (read_landing_stream, read_order_dedup, start_clean_orders,
-                                         start_order_dedup)
+from ordersmith.streaming.orders import (read_landing_stream, read_order_dedup, start_category_revenue,
+                                         start_clean_orders, start_order_dedup)
 
 
 def test_csv_keeps_backslash_texts_apart_from_nulls(spark):
@@ -66,3 +66,20 @@ def test_records_read_again_are_not_stored_again(spark):
                           f"{base}/{checkpoint}").awaitTermination()
     stored = spark.read.parquet(f"{base}/out").collect()
     assert sorted((r.order_id, r.received_at.day) for r in stored) == [("o0", 1), ("o1", 2), ("o2", 3)]
+
+
+def test_stream_does_not_send_the_catalog_to_every_task(spark, capsys):
+    base = fresh_work_dir(spark, "stream-test")
+    rows = [(f"o{k}", "c", "lamp" if k else "other", "2", "2024-01-01", "done", "f", dt.datetime(2024, 1, 1))
+            for k in range(40)]
+    spark.createDataFrame(rows, RAW_ORDER_SCHEMA).write.parquet(f"{base}/in")
+    products = [("lamp", "Home"), ("lamp", "Home"), ("lamp", "Light"), ("lamp", None), ("desk", "Home")]
+    spark.createDataFrame(products, "product_name string, category string").write.parquet(f"{base}/products")
+    query = start_category_revenue(read_landing_stream(spark, f"{base}/in"), spark.read.parquet(f"{base}/products"),
+                                   f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, read_current(spark, f"{base}/table").collect())) == [
+        ("Home", 156.0, 78), ("Light", 78.0, 39)]
