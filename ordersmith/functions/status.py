@@ -32,7 +32,9 @@ def normalize_status(c: Column | str, aliases=STATUS_ALIASES,
     """
     raw = _col(c)
     s = strip_space(raw)
-    out = F.when(raw.isNull(), F.lit(null_status))
+    # Most rows need no change; they skip the regular expression of each later branch.
+    plain = set(CANONICAL_STATUSES).difference(*aliases.values())
+    out = F.when(raw.isNull(), F.lit(null_status)).when(raw.isin(*sorted(plain)), raw)
     for canonical, spellings in aliases.items():
         out = out.when(s.isin(*spellings), F.lit(canonical))
     lowered = F.lower(s)
